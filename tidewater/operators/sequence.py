@@ -9,6 +9,12 @@ ranges handled by different tasks.  Neighbours are found inside each range by
 an ordinary window, and the rows at the edges of a range look across to the
 adjacent range through a summary holding one row per range partition, whose
 size is bounded by the partition count rather than by the data.
+
+Range boundaries come from sampling, and two reads of the same lineage could
+sample differently; the range-partitioned rows (only the columns needed) are
+therefore written once with a reliable ``checkpoint()`` under the session's
+checkpoint folder, and both the window and the edge summary read that copy.
+This also cuts the lineage, so a lost executor does not recompute the parse.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import work_dir
+
 PART = "_range_part"
 
 
@@ -42,8 +50,11 @@ def with_neighbours(
     missing neighbour from a neighbour whose value is null.
     """
     n = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
-        PART, F.spark_partition_id()
+    work_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c) for c in keys + order])
+        .withColumn(PART, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     in_part = Window.partitionBy(PART).orderBy(*[F.col(c) for c in keys + order])
 

@@ -41,8 +41,11 @@ def work_dir(spark: SparkSession) -> str:
     raises when the cluster names none, rather than falling back to a local path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and state")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
