@@ -113,7 +113,9 @@ def unrouted_changes(db_changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Valid changes that no rule matches: ``seq, source_table, operate_type``."""
     keys = rule_keys(rules).select("source_table", "operate_type")
     valid = valid_changes(db_changes).select("seq", "source_table", "operate_type")
-    return valid.join(keys, ["source_table", "operate_type"], "left_anti")
+    return valid.join(keys, ["source_table", "operate_type"], "left_anti").select(
+        "seq", "source_table", "operate_type"
+    )
 
 
 def fact_messages(routed: DataFrame) -> DataFrame:
