@@ -33,8 +33,8 @@ def test_shapes(spark):
     keys = {(r.poll_id, r.idx): r.key for r in out.records.filter("poll_id = 11").collect()}
     assert keys == {(11, 0): "m1", (11, 1): None}
     rejected = {r.poll_id: r.reason for r in out.rejects.collect()}
-    assert rejected == {5: None, 6: "bad_status", 7: "bad_status", 8: "scalar", 9: "non_object_record", 12: "not_json"} or \
-        rejected == {6: "bad_status", 7: "bad_status", 8: "scalar", 9: "non_object_record", 12: "not_json"}
+    # An empty wrapper list is a valid poll with no records, not a failure.
+    assert rejected == {6: "bad_status", 7: "empty_body", 8: "scalar", 9: "non_object_record", 12: "not_json"}
 
 
 def json_polls(spark, bodies):
