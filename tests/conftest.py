@@ -23,11 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    spark = local_session(cores=4, partitions=8, app="tidewater-tests")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", scratch)
-        spark.sparkContext.setCheckpointDir(scratch)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark = local_session(cores=4, partitions=8, app="tidewater-tests", checkpoint_dir=scratch)
     yield spark
     spark.stop()
 

@@ -119,3 +119,43 @@ def utc_date(ms: Column) -> Column:
 def window_start_ms(ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned, half-open window of ``size_ms`` holding ``ms``."""
     return F.floor(ms / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)
+
+
+# ---------------------------------------------------------------------------
+# Staged access.  A JSON line is parsed once into a column; fields and their
+# type names are then projected once each, and typed values are read from
+# those columns.  Writing every expression inline from the raw text instead
+# would repeat the parse for every field.
+
+
+def with_fields(df, v: str, paths: dict[str, str]):
+    """Add one VARIANT column per ``name -> JSON path`` of column ``v``, and a
+    ``<name>__k`` column with its type name."""
+    out = df.select("*", *[field(F.col(v), p).alias(n) for n, p in paths.items()])
+    return out.select("*", *[kind(F.col(n)).alias(f"{n}__k") for n in paths])
+
+
+def k_object(k: Column) -> Column:
+    return F.coalesce(F.startswith(k, F.lit("OBJECT")), F.lit(False))
+
+
+def k_array(k: Column) -> Column:
+    return F.coalesce(F.startswith(k, F.lit("ARRAY")), F.lit(False))
+
+
+def k_absent(k: Column) -> Column:
+    """Absent (null type name) or JSON null (``VOID``)."""
+    return k.isNull() | (k == F.lit("VOID"))
+
+
+def k_string(v: Column, k: Column) -> Column:
+    return F.when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+
+
+def k_integer(v: Column, k: Column) -> Column:
+    return _integer(k, v, F.try_variant_get(v, "$", "string"))
+
+
+def k_epoch_ms(v: Column, k: Column) -> Column:
+    s = F.try_variant_get(v, "$", "string")
+    return F.coalesce(_integer(k, v, s), F.when(k == F.lit("STRING"), datetime_ms(s)))

@@ -28,10 +28,18 @@ REJECT_REASONS = ["not_object", "no_common", "no_mid", "bad_ts", "no_start_or_pa
 DISPLAY_TYPE = "array<struct<display_type:string,item_type:string,item:string>>"
 
 
-def _displays(v: Column) -> Column:
-    """Display elements as typed structs (text of each field); null unless an array."""
-    arr = J.field(v, "$.displays")
-    return F.when(J.is_array(arr), F.try_variant_get(arr, "$", DISPLAY_TYPE))
+LOG_FIELDS = {
+    "_common": "$.common",
+    "_mid": "$.common.mid",
+    "_ts": "$.ts",
+    "_page": "$.page",
+    "_start": "$.start",
+    "_err": "$.err",
+    "_displays": "$.displays",
+    "_during": "$.page.during_time",
+    "_loading": "$.start.loading_time",
+    "_code": "$.err.error_code",
+}
 
 
 def log_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:
@@ -40,25 +48,28 @@ def log_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:
     Columns: ``seq, arrival_ts, reason`` (null when valid), device and page
     fields, ``ts`` (epoch ms), ``dt`` (its UTC date) and ``displays``.  With
     ``keep_value`` the raw line is kept too, for outputs that carry it.
+
+    The line is parsed once; section fields and their JSON types are projected
+    once each and every typed value is read from those columns.
     """
-    v = J.parse(F.col("value"))
-    common = J.field(v, "$.common")
-    mid = J.field(v, "$.common.mid")
-    page = J.field(v, "$.page")
-    start = J.field(v, "$.start")
-    err = J.field(v, "$.err")
-    ts = J.epoch_ms(J.field(v, "$.ts"))
-    mid_s = J.string(mid)
+    base = ["seq", "arrival_ts"] + (["value"] if keep_value else [])
+    parsed = app_log.select(*base, F.col("value").alias("_text"), J.parse(F.col("value")).alias("_v"))
+    f = J.with_fields(parsed, "_v", LOG_FIELDS)
+    c = F.col
+    ts = J.k_epoch_ms(c("_ts"), c("_ts__k"))
+    mid_s = J.k_string(c("_mid"), c("_mid__k"))
+    has_start = J.k_object(c("_start__k"))
+    has_page = J.k_object(c("_page__k"))
     reason = (
-        F.when(v.isNull() | ~J.looks_like_object(F.col("value")), F.lit("not_object"))
-        .when(~J.is_object(common), F.lit("no_common"))
+        F.when(c("_v").isNull() | ~J.looks_like_object(c("_text")), F.lit("not_object"))
+        .when(~J.k_object(c("_common__k")), F.lit("no_common"))
         .when(F.coalesce(F.length(mid_s), F.lit(0)) == 0, F.lit("no_mid"))
         .when(ts.isNull(), F.lit("bad_ts"))
-        .when(~(J.is_object(start) | J.is_object(page)), F.lit("no_start_or_page"))
+        .when(~(has_start | has_page), F.lit("no_start_or_page"))
     )
+    v = c("_v")
     cols = [
-        F.col("seq"),
-        F.col("arrival_ts"),
+        *base,
         reason.alias("reason"),
         mid_s.alias("mid"),
         ts.alias("ts"),
@@ -66,25 +77,23 @@ def log_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:
         J.text(J.field(v, "$.common.ch")).alias("ch"),
         J.text(J.field(v, "$.common.vc")).alias("vc"),
         J.text(J.field(v, "$.common.ar")).alias("ar"),
-        J.is_object(start).alias("has_start"),
-        J.is_object(page).alias("has_page"),
-        J.is_object(err).alias("has_err"),
+        has_start.alias("has_start"),
+        has_page.alias("has_page"),
+        J.k_object(c("_err__k")).alias("has_err"),
         J.text(J.field(v, "$.page.page_id")).alias("page_id"),
         J.text(J.field(v, "$.page.last_page_id")).alias("last_page_id"),
-        J.integer(J.field(v, "$.page.during_time")).alias("during_time"),
+        J.k_integer(c("_during"), c("_during__k")).alias("during_time"),
         J.text(J.field(v, "$.page.item_type")).alias("item_type"),
         J.text(J.field(v, "$.page.item")).alias("item"),
         J.text(J.field(v, "$.start.entry")).alias("entry"),
-        J.integer(J.field(v, "$.start.loading_time")).alias("loading_time"),
-        J.integer(J.field(v, "$.err.error_code")).alias("error_code"),
-        _displays(v).alias("displays"),
+        J.k_integer(c("_loading"), c("_loading__k")).alias("loading_time"),
+        J.k_integer(c("_code"), c("_code__k")).alias("error_code"),
+        F.when(J.k_array(c("_displays__k")), F.try_variant_get(c("_displays"), "$", DISPLAY_TYPE)).alias("displays"),
     ]
-    if keep_value:
-        cols.append(F.col("value"))
-    parsed = app_log.select(*cols).withColumn("dt", J.utc_date(F.col("ts")))
+    typed = f.select(*cols).withColumn("dt", J.utc_date(F.col("ts")))
     # Copies of a line share seq and content; partial aggregation drops local
     # copies before the shuffle, so even a heavily repeated line stays cheap.
-    return parsed.dropDuplicates(["seq"])
+    return typed.dropDuplicates(["seq"])
 
 
 def valid_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:

@@ -50,45 +50,55 @@ def _event(name: str, key: Column, value: Column | None = None) -> Column:
     )
 
 
-def _present(v: Column) -> Column:
-    return ~J.is_absent(v)
-
-
-def _readable_int(v: Column) -> Column:
-    """Absent, JSON null, or readable as an integer."""
-    return J.is_absent(v) | J.integer(v).isNotNull()
-
-
-def _elements_ok(arr: Column) -> Column:
-    """An array whose every element is an object."""
-    items = F.try_variant_get(arr, "$", "array<variant>")
-    return J.is_array(arr) & F.coalesce(
-        F.forall(items, lambda x: J.is_object(x)), F.lit(False)
+METRIC_FIELDS = {
+    "_common": "$.common",
+    "_page": "$.page",
+    "_actions": "$.actions",
+    "_displays": "$.displays",
+    "_start": "$.start",
+    "_err": "$.err",
+    "_during": "$.page.during_time",
+    "_loading": "$.start.loading_time",
+    "_code": "$.err.error_code",
+    "_ts": "$.ts",
+}
+
+
+def _elements_ok(items: Column) -> Column:
+    """Every element of an array is an object."""
+    return F.coalesce(F.forall(items, lambda x: J.is_object(x)), F.lit(False))
+
+
+def with_line_events(lines: DataFrame) -> DataFrame:
+    """Add ``events``, the array of events of each raw line in emission order,
+    and ``line_ms``, the line's ``ts`` in epoch ms when readable.
+
+    The line is parsed once; each section and its JSON type are projected once
+    and the events are built from those columns.
+    """
+    c = F.col
+    parsed = lines.select("*", J.parse(c("value")).alias("_v"))
+    f = J.with_fields(parsed, "_v", METRIC_FIELDS)
+    f = f.select(
+        "*",
+        F.try_variant_get(c("_actions"), "$", "array<variant>").alias("_action_items"),
+        F.try_variant_get(c("_displays"), "$", "array<variant>").alias("_display_items"),
+        J.k_integer(c("_during"), c("_during__k")).alias("_during_i"),
+        J.k_integer(c("_loading"), c("_loading__k")).alias("_loading_i"),
+        J.k_integer(c("_code"), c("_code__k")).alias("_code_i"),
     )
 
+    def readable(k: str, value: str) -> Column:
+        """Absent, JSON null, or readable as an integer."""
+        return J.k_absent(c(f"{k}__k")) | c(value).isNotNull()
 
-def line_events(value: Column) -> Column:
-    """The array of events of one raw line, in emission order."""
-    v = J.parse(value)
-    obj = v.isNotNull() & J.looks_like_object(value)
-    blank = value.rlike(r"^\s*$")
-
-    common = J.field(v, "$.common")
-    page = J.field(v, "$.page")
-    actions = J.field(v, "$.actions")
-    displays = J.field(v, "$.displays")
-    start = J.field(v, "$.start")
-    err = J.field(v, "$.err")
-    during = J.field(v, "$.page.during_time")
-    loading = J.field(v, "$.start.loading_time")
-    code = J.field(v, "$.err.error_code")
-
-    ok_common = J.is_absent(common) | J.is_object(common)
-    ok_page = J.is_absent(page) | (J.is_object(page) & _readable_int(during))
-    ok_actions = J.is_absent(actions) | _elements_ok(actions)
-    ok_displays = J.is_absent(displays) | _elements_ok(displays)
-    ok_start = J.is_absent(start) | (J.is_object(start) & _readable_int(loading))
-    ok_err = J.is_absent(err) | (J.is_object(err) & _readable_int(code))
+    absent = {n: J.k_absent(c(f"{n}__k")) for n in ("_common", "_page", "_actions", "_displays", "_start", "_err")}
+    ok_common = absent["_common"] | J.k_object(c("_common__k"))
+    ok_page = absent["_page"] | (J.k_object(c("_page__k")) & readable("_during", "_during_i"))
+    ok_actions = absent["_actions"] | (J.k_array(c("_actions__k")) & _elements_ok(c("_action_items")))
+    ok_displays = absent["_displays"] | (J.k_array(c("_displays__k")) & _elements_ok(c("_display_items")))
+    ok_start = absent["_start"] | (J.k_object(c("_start__k")) & readable("_loading", "_loading_i"))
+    ok_err = absent["_err"] | (J.k_object(c("_err__k")) & readable("_code", "_code_i"))
 
     # Each section emits only when it and every earlier section are readable.
     g_common = ok_common
@@ -98,70 +108,71 @@ def line_events(value: Column) -> Column:
     g_start = g_displays & ok_start
     g_err = g_start & ok_err
 
-    def when_ok(gate: Column, present: Column, events: Column) -> Column:
-        return F.when(gate & present, events).otherwise(F.array())
+    def when_ok(gate: Column, name: str, events: Column) -> Column:
+        return F.when(gate & ~absent[name], events).otherwise(F.array())
 
     text = J.text
     common_events = F.array(
-        _event("channel_count", text(J.field(v, "$.common.ch"))),
-        _event("brand_count", text(J.field(v, "$.common.ba"))),
-        _event("area_count", text(J.field(v, "$.common.ar"))),
-        _event("new_user_count", text(J.field(v, "$.common.is_new"))),
+        _event("channel_count", text(J.field(c("_common"), "$.ch"))),
+        _event("brand_count", text(J.field(c("_common"), "$.ba"))),
+        _event("area_count", text(J.field(c("_common"), "$.ar"))),
+        _event("new_user_count", text(J.field(c("_common"), "$.is_new"))),
     )
-    page_id = text(J.field(v, "$.page.page_id"))
+    page_id = text(J.field(c("_page"), "$.page_id"))
     page_events = F.array(
         _event("page_pv", page_id),
-        _event("page_duration", page_id, J.integer(during)),
+        _event("page_duration", page_id, c("_during_i")),
     )
     action_events = F.transform(
-        F.try_variant_get(actions, "$", "array<variant>"),
-        lambda a: _event("action_count", text(J.field(a, "$.action_id"))),
+        c("_action_items"), lambda a: _event("action_count", text(J.field(a, "$.action_id")))
     )
     display_events = F.transform(
-        F.try_variant_get(displays, "$", "array<variant>"),
-        lambda d: _event("display_count", text(J.field(d, "$.display_type"))),
+        c("_display_items"), lambda d: _event("display_count", text(J.field(d, "$.display_type")))
     )
-    entry = text(J.field(v, "$.start.entry"))
+    entry = text(J.field(c("_start"), "$.entry"))
     start_events = F.array(
         _event("start_count", entry),
-        _event("start_loading_time", entry, J.integer(loading)),
+        _event("start_loading_time", entry, c("_loading_i")),
     )
-    err_events = F.array(_event("error_count", F.when(J.integer(code).isNotNull(), text(code))))
+    err_events = F.array(_event("error_count", F.when(c("_code_i").isNotNull(), text(c("_code")))))
     dirty = F.array(_event("dirty_data", F.lit(DIRTY_KEY)))
 
     object_events = F.concat(
-        when_ok(g_common, _present(common), common_events),
-        when_ok(g_page, _present(page), page_events),
-        when_ok(g_actions, _present(actions), action_events),
-        when_ok(g_displays, _present(displays), display_events),
-        when_ok(g_start, _present(start), start_events),
-        when_ok(g_err, _present(err), err_events),
+        when_ok(g_common, "_common", common_events),
+        when_ok(g_page, "_page", page_events),
+        when_ok(g_actions, "_actions", action_events),
+        when_ok(g_displays, "_displays", display_events),
+        when_ok(g_start, "_start", start_events),
+        when_ok(g_err, "_err", err_events),
         F.when(~g_err, dirty).otherwise(F.array()),
     )
+    is_object = c("_v").isNotNull() & J.looks_like_object(c("value"))
     events = (
-        F.when(blank, F.array())
-        .when(~obj, dirty)
+        F.when(c("value").rlike(r"^\s*$"), F.array())
+        .when(~is_object, dirty)
         .otherwise(object_events)
     )
-    return F.filter(events, lambda e: e["metric_key"].isNotNull() & e["value"].isNotNull())
-
-
-def event_time_ms(value: Column, arrival_ts: Column) -> Column:
-    """The line's ``ts`` in epoch ms, or its arrival time when ``ts`` is unreadable."""
-    return F.coalesce(J.epoch_ms(J.field(J.parse(value), "$.ts")), F.unix_millis(arrival_ts))
+    kept = F.filter(events, lambda e: e["metric_key"].isNotNull() & e["value"].isNotNull())
+    helper = [x for x in f.columns if x.startswith("_")]
+    return f.select(
+        "*", kept.alias("events"), J.k_epoch_ms(c("_ts"), c("_ts__k")).alias("line_ms")
+    ).drop(*helper)
 
 
 def metric_events(app_log: DataFrame, with_time: bool = False) -> DataFrame:
     """One row per event of every distinct line: ``seq, ord, metric_name,
     metric_key, value`` (``ord`` numbers a line's events from 0), plus
-    ``event_ms`` with ``with_time``."""
-    cols = [F.col("seq"), line_events(F.col("value")).alias("events")]
+    ``event_ms`` with ``with_time``: the line's ``ts``, or its arrival time
+    when ``ts`` is unreadable."""
+    lines = app_log.select("seq", "arrival_ts", "value")
+    ev = with_line_events(lines)
+    cols = [F.col("seq"), F.col("events")]
     if with_time:
-        cols.append(event_time_ms(F.col("value"), F.col("arrival_ts")).alias("event_ms"))
-    per_line = app_log.select(*cols).dropDuplicates(["seq"])
+        cols.append(F.coalesce(F.col("line_ms"), F.unix_millis("arrival_ts")).alias("event_ms"))
+    per_line = ev.select(*cols).dropDuplicates(["seq"])
     keep = ["seq"] + (["event_ms"] if with_time else [])
     exploded = per_line.select(*keep, F.posexplode("events").alias("ord", "e"))
-    out = exploded.select(
+    return exploded.select(
         "seq",
         F.col("ord").cast("int").alias("ord"),
         "e.metric_name",
@@ -169,7 +180,6 @@ def metric_events(app_log: DataFrame, with_time: bool = False) -> DataFrame:
         "e.value",
         *(["event_ms"] if with_time else []),
     )
-    return out
 
 
 def _totals(grouped) -> DataFrame:

@@ -18,8 +18,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, partitions: int = 8, app: str = "tidewater", **conf) -> SparkSession:
-    """A local session with the settings above (for tests and single-node runs)."""
+def local_session(cores: int = 8, partitions: int = 8, app: str = "tidewater",
+                  checkpoint_dir: str | None = None, **conf) -> SparkSession:
+    """A local session with the settings above (for tests and single-node runs).
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, which can only be set
+    when the session starts.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -27,10 +32,14 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "tidewater", *
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 

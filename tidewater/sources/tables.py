@@ -17,8 +17,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Raw topic tables whose rows are parsed from JSON text.  Parsing is the most
+# expensive step, so these are spread over every core even when they arrive in
+# fewer file splits than that (a single large row group, say).
+RAW_TABLES = {"app_log", "db_changes", "http_polls"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    if name in RAW_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism when the scan yields
+    fewer partitions; large inputs already have more splits than cores and are
+    left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema: str,
