@@ -42,12 +42,13 @@ LOG_FIELDS = {
 }
 
 
-def log_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:
+def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = True) -> DataFrame:
     """Parse raw log lines into one typed row per distinct ``seq``.
 
     Columns: ``seq, arrival_ts, reason`` (null when valid), device and page
     fields, ``ts`` (epoch ms), ``dt`` (its UTC date) and ``displays``.  With
     ``keep_value`` the raw line is kept too, for outputs that carry it.
+    Streams pass ``dedupe=False`` and drop copies with a watermark instead.
 
     The line is parsed once; section fields and their JSON types are projected
     once each and every typed value is read from those columns.
@@ -91,14 +92,16 @@ def log_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:
         F.when(J.k_array(c("_displays__k")), F.try_variant_get(c("_displays"), "$", DISPLAY_TYPE)).alias("displays"),
     ]
     typed = f.select(*cols).withColumn("dt", J.utc_date(F.col("ts")))
+    if not dedupe:
+        return typed
     # Copies of a line share seq and content; partial aggregation drops local
     # copies before the shuffle, so even a heavily repeated line stays cheap.
     return typed.dropDuplicates(["seq"])
 
 
-def valid_records(app_log: DataFrame, keep_value: bool = False) -> DataFrame:
+def valid_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = True) -> DataFrame:
     """Records that pass validation (see :data:`REJECT_REASONS`)."""
-    return log_records(app_log, keep_value).filter(F.col("reason").isNull()).drop("reason")
+    return log_records(app_log, keep_value, dedupe).filter(F.col("reason").isNull()).drop("reason")
 
 
 def log_rejects(app_log: DataFrame) -> DataFrame:
