@@ -128,11 +128,11 @@ def window_start_ms(ms: Column, size_ms: int) -> Column:
 # would repeat the parse for every field.
 
 
-def with_fields(df, v: str, paths: dict[str, str]):
+def with_fields(df, v: str, paths: dict[str, str], untyped: tuple[str, ...] = ()):
     """Add one VARIANT column per ``name -> JSON path`` of column ``v``, and a
-    ``<name>__k`` column with its type name."""
+    ``<name>__k`` column with its type name (except for ``untyped`` names)."""
     out = df.select("*", *[field(F.col(v), p).alias(n) for n, p in paths.items()])
-    return out.select("*", *[kind(F.col(n)).alias(f"{n}__k") for n in paths])
+    return out.select("*", *[kind(F.col(n)).alias(f"{n}__k") for n in paths if n not in untyped])
 
 
 def k_object(k: Column) -> Column:

@@ -34,23 +34,30 @@ def change_records(db_changes: DataFrame) -> DataFrame:
     """Parse change lines: ``seq, arrival_ts, reason`` (null when valid),
     ``source_table, operate_type``, ``data`` as ``map<string,variant>`` and
     ``v`` (the parsed line)."""
-    v = J.parse(F.col("value"))
-    data = J.field(v, "$.data")
-    table = J.field(v, "$.table")
-    op = J.field(v, "$.type")
+    parsed = db_changes.select(
+        "seq", "arrival_ts", "value", J.parse(F.col("value")).alias("_v")
+    )
+    # The data object is read as a map once; the cast succeeds exactly when
+    # ``data`` is a JSON object, which is also the validity test.
+    parts = parsed.select(
+        "seq", "arrival_ts", "value", "_v",
+        F.try_variant_get(F.col("_v"), "$.data", "map<string,variant>").alias("data"),
+        J.field(F.col("_v"), "$.table").alias("_table"),
+        J.field(F.col("_v"), "$.type").alias("_type"),
+    )
     reason = (
-        F.when(v.isNull() | ~J.looks_like_object(F.col("value")), F.lit("not_object"))
-        .when(~J.is_object(data), F.lit("no_data"))
-        .when(J.is_absent(table) | J.is_absent(op), F.lit("no_table_or_type"))
+        F.when(F.col("_v").isNull() | ~J.looks_like_object(F.col("value")), F.lit("not_object"))
+        .when(F.col("data").isNull(), F.lit("no_data"))
+        .when(J.is_absent(F.col("_table")) | J.is_absent(F.col("_type")), F.lit("no_table_or_type"))
     )
-    return db_changes.select(
+    return parts.select(
         "seq",
         "arrival_ts",
         "value",
         reason.alias("reason"),
-        J.text(table).alias("source_table"),
-        J.text(op).alias("operate_type"),
-        F.try_variant_get(data, "$", "map<string,variant>").alias("data"),
+        J.text(F.col("_table")).alias("source_table"),
+        J.text(F.col("_type")).alias("operate_type"),
+        "data",
     )
 
 

@@ -35,7 +35,6 @@ LOG_FIELDS = {
     "_page": "$.page",
     "_start": "$.start",
     "_err": "$.err",
-    "_displays": "$.displays",
     "_during": "$.page.during_time",
     "_loading": "$.start.loading_time",
     "_code": "$.err.error_code",
@@ -89,7 +88,8 @@ def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = Tru
         J.text(J.field(v, "$.start.entry")).alias("entry"),
         J.k_integer(c("_loading"), c("_loading__k")).alias("loading_time"),
         J.k_integer(c("_code"), c("_code__k")).alias("error_code"),
-        F.when(J.k_array(c("_displays__k")), F.try_variant_get(c("_displays"), "$", DISPLAY_TYPE)).alias("displays"),
+        # Null unless displays is an array of objects.
+        F.try_variant_get(v, "$.displays", DISPLAY_TYPE).alias("displays"),
     ]
     typed = f.select(*cols).withColumn("dt", J.utc_date(F.col("ts")))
     if not dedupe:

@@ -64,11 +64,6 @@ METRIC_FIELDS = {
 }
 
 
-def _elements_ok(items: Column) -> Column:
-    """Every element of an array is an object."""
-    return F.coalesce(F.forall(items, lambda x: J.is_object(x)), F.lit(False))
-
-
 def with_line_events(lines: DataFrame) -> DataFrame:
     """Add ``events``, the array of events of each raw line in emission order,
     and ``line_ms``, the line's ``ts`` in epoch ms when readable.
@@ -78,11 +73,12 @@ def with_line_events(lines: DataFrame) -> DataFrame:
     """
     c = F.col
     parsed = lines.select("*", J.parse(c("value")).alias("_v"))
-    f = J.with_fields(parsed, "_v", METRIC_FIELDS)
+    f = J.with_fields(parsed, "_v", METRIC_FIELDS, untyped=("_actions", "_displays"))
     f = f.select(
         "*",
-        F.try_variant_get(c("_actions"), "$", "array<variant>").alias("_action_items"),
-        F.try_variant_get(c("_displays"), "$", "array<variant>").alias("_display_items"),
+        # Typed casts that succeed exactly when the value is an array of objects.
+        F.try_variant_get(c("_actions"), "$", "array<struct<action_id:variant>>").alias("_action_items"),
+        F.try_variant_get(c("_displays"), "$", "array<struct<display_type:variant>>").alias("_display_items"),
         J.k_integer(c("_during"), c("_during__k")).alias("_during_i"),
         J.k_integer(c("_loading"), c("_loading__k")).alias("_loading_i"),
         J.k_integer(c("_code"), c("_code__k")).alias("_code_i"),
@@ -92,11 +88,12 @@ def with_line_events(lines: DataFrame) -> DataFrame:
         """Absent, JSON null, or readable as an integer."""
         return J.k_absent(c(f"{k}__k")) | c(value).isNotNull()
 
-    absent = {n: J.k_absent(c(f"{n}__k")) for n in ("_common", "_page", "_actions", "_displays", "_start", "_err")}
+    absent = {n: J.k_absent(c(f"{n}__k")) for n in ("_common", "_page", "_start", "_err")}
+    absent.update({n: J.is_absent(c(n)) for n in ("_actions", "_displays")})
     ok_common = absent["_common"] | J.k_object(c("_common__k"))
     ok_page = absent["_page"] | (J.k_object(c("_page__k")) & readable("_during", "_during_i"))
-    ok_actions = absent["_actions"] | (J.k_array(c("_actions__k")) & _elements_ok(c("_action_items")))
-    ok_displays = absent["_displays"] | (J.k_array(c("_displays__k")) & _elements_ok(c("_display_items")))
+    ok_actions = absent["_actions"] | c("_action_items").isNotNull()
+    ok_displays = absent["_displays"] | c("_display_items").isNotNull()
     ok_start = absent["_start"] | (J.k_object(c("_start__k")) & readable("_loading", "_loading_i"))
     ok_err = absent["_err"] | (J.k_object(c("_err__k")) & readable("_code", "_code_i"))
 
@@ -123,12 +120,8 @@ def with_line_events(lines: DataFrame) -> DataFrame:
         _event("page_pv", page_id),
         _event("page_duration", page_id, c("_during_i")),
     )
-    action_events = F.transform(
-        c("_action_items"), lambda a: _event("action_count", text(J.field(a, "$.action_id")))
-    )
-    display_events = F.transform(
-        c("_display_items"), lambda d: _event("display_count", text(J.field(d, "$.display_type")))
-    )
+    action_events = F.transform(c("_action_items"), lambda a: _event("action_count", text(a["action_id"])))
+    display_events = F.transform(c("_display_items"), lambda d: _event("display_count", text(d["display_type"])))
     entry = text(J.field(c("_start"), "$.entry"))
     start_events = F.array(
         _event("start_count", entry),

@@ -18,6 +18,7 @@ from tidewater.operators import orders as O
 from tidewater.operators.changes import valid_changes
 from tidewater.operators.logs import is_visit_entry, repair_is_new, valid_records
 from tidewater.operators.visitors import bounces, daily_unique_visitors
+from tidewater.session import work_dir
 
 WINDOW_MS = 10_000
 MONEY = "decimal(18,2)"
@@ -40,7 +41,14 @@ def visitor_stats(app_log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     produces all five measures.
     """
     recs = repair_is_new(valid_records(app_log))
-    pages = recs.filter(F.col("has_page") & ~F.col("has_start"))
+    # The page rows feed three computations; they are written once, narrow,
+    # so the raw lines are parsed once and the lineage is cut here.
+    work_dir(app_log.sparkSession)
+    pages = (
+        recs.filter(F.col("has_page") & ~F.col("has_start"))
+        .select("seq", "mid", "ts", "dt", "vc", "ch", "ar", "is_new", "page_id", "last_page_id", "during_time")
+        .checkpoint(eager=True)
+    )
     uv = daily_unique_visitors(pages).select("seq", F.lit(1).alias("is_uv"))
     uj = bounces(pages).select("seq", F.lit(1).alias("is_uj"))
     flagged = pages.join(uv, "seq", "left").join(uj, "seq", "left")

@@ -95,6 +95,14 @@ def http_feed_ingest(spark, folder):
     return unwrap_polls(_t(spark, folder, "http_polls")).records
 
 
+def http_feed_rejects(spark, folder):
+    """Polls that yield no records, with the reason: bad status, empty body,
+    not JSON, a scalar, or a list holding something other than records."""
+    from tidewater.sources.http_feed import unwrap_polls
+
+    return unwrap_polls(_t(spark, folder, "http_polls")).rejects
+
+
 # ------------------------------------------------------------------ metrics
 
 
@@ -133,6 +141,11 @@ def dimension_upsert(spark, folder):
     return C.dimension_upsert(_t(spark, folder, "db_changes"), _t(spark, folder, "route_rules"))
 
 
+def dimension_rejects(spark, folder):
+    """Routed dimension changes left out of the upsert because their key is missing."""
+    return C.dimension_rejects(_t(spark, folder, "db_changes"), _t(spark, folder, "route_rules"))
+
+
 def dimension_table_specs(spark, folder):
     return C.dimension_specs_ok(_t(spark, folder, "route_rules"))
 
