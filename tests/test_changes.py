@@ -27,6 +27,7 @@ def env(table, op, data):
 
 
 def test_reject_reasons(spark):
+    # Broken change records below are made up for the test.
     df = changes(spark, ["", "null", "[1]", '{"table":"a","type":"insert"}', '{"table":"a","type":"insert","data":[1]}',
                          '{"table":"a","data":{}}', '{"table":null,"type":"x","data":{}}', '{"table":"a","type":"x","data":{}}'])
     got = {r.seq: r.reason for r in C.change_rejects(df).collect()}

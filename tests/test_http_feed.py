@@ -9,6 +9,7 @@ from tidewater.sources.http_feed import unwrap_polls
 
 
 def test_shapes(spark):
+    # Poll bodies, including broken JSON and an error page, made up for the test.
     rec = {"common": {"mid": "m1"}, "ts": 1}
     bodies = [
         (1, 200, "[{},{}]"),

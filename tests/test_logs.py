@@ -32,6 +32,7 @@ def rec(mid="m1", ts=D1, is_new="0", page=True, start=False, err=False, displays
 
 
 def test_rejects_give_first_reason(spark):
+    # Broken and incomplete lines below are made up for the test.
     df = lines(spark, [
         "{bad", "null", "", "[1]",
         '{"ts":1,"page":{}}',

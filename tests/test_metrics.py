@@ -92,6 +92,7 @@ def test_events_match_brute_force(spark, odd_dir):
 def test_hand_cases(spark):
     import datetime as dt
 
+    # Blank, broken and unreadable lines made up for the test.
     vals = ["", "{}", "{bad", "null",
             '{"common":{"ch":"a","ba":"b","ar":"c","is_new":"1"},"page":{"page_id":"home","during_time":"x"}}']
     df = spark.createDataFrame([(i, dt.datetime(2026, 3, 2), v) for i, v in enumerate(vals)],
