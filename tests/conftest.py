@@ -45,6 +45,11 @@ def mid_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local scratch folder: checkpoints, stream state and
 intermediate tables live under the folder the cluster names in
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``, or below the shared warehouse folder.
 """
 
 from __future__ import annotations
@@ -44,17 +44,16 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "tidewater",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, stream state and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    raises when the cluster names none, rather than falling back to a local path.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A session that names none gets a folder below ``spark.sql.warehouse.dir``,
+    which a cluster shares as well, under the application's own name.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and state")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work/{sc.applicationId}"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
