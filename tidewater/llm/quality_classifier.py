@@ -51,13 +51,13 @@ def votes(shares: tuple[float, ...]) -> list[int]:
     return [GOOD if s <= low else BAD if s >= high else ABSTAINS for s, (low, high) in zip(shares, LIMITS)]
 
 
-def hashed(text: str, shares: tuple[float, ...]) -> list[int]:
+def hashed(text: str, shares: tuple[float, ...]) -> np.ndarray:
     """Buckets of the distinct words, lower case without punctuation, of their
-    stems, and of the coarse size of each share."""
+    stems, and of the coarse size of each share; in order, each once."""
     words = {w.strip(PUNCTUATION) for w in text.lower().split()}
     marks = {w for w in words if w} | {f"{w[:STEM]}-" for w in words if len(w) > STEM}
     marks |= {f" {i} {min(int(s * 20), 10)}" for i, s in enumerate(shares)}
-    return sorted({zlib.crc32(m.encode()) % BUCKETS for m in marks})
+    return np.unique(np.fromiter((zlib.crc32(m.encode()) % BUCKETS for m in marks), np.int32, len(marks)))
 
 
 def labeller_posterior(answers: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -87,18 +87,18 @@ def labeller_posterior(answers: np.ndarray, rounds: int = 50) -> np.ndarray:
     return 1 - likely[row.reshape(-1), 0]
 
 
-def fit_scorer(documents: list[list[int]], bad: np.ndarray, ridge: float = 0.1) -> tuple[dict[int, float], float]:
+def fit_scorer(documents: list[np.ndarray], bad: np.ndarray, ridge: float = 0.1) -> tuple[dict[int, float], float]:
     """Weights by bucket and the constant of a logistic regression on soft labels."""
     lengths = np.array([len(d) for d in documents])
-    buckets, column = np.unique(np.concatenate([np.array(d, np.int64) for d in documents]), return_inverse=True)
-    rows = np.repeat(np.arange(len(documents)), lengths)
-    in_bad, in_all = np.bincount(column, bad[rows]), np.bincount(column)
+    column = np.concatenate(documents)
+    rows = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
+    in_bad, in_all = np.bincount(column, bad[rows], BUCKETS), np.bincount(column, minlength=BUCKETS)
     rate = bad.mean()
     error = np.sqrt(in_all * rate * (1 - rate) + 0.5)
     evidence = np.abs(in_bad - in_all * rate) / error
-    chosen = np.argsort(-evidence, kind="stable")[:FEATURES]
-    chosen = chosen[evidence[chosen] >= EVIDENCE]
-    place = np.full(len(buckets), -1)
+    chosen = np.flatnonzero(evidence >= EVIDENCE)
+    chosen = chosen[np.argsort(-evidence[chosen], kind="stable")][:FEATURES]
+    place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))
     x = np.zeros((len(documents), len(chosen) + 1))
     x[:, -1] = 1
@@ -114,7 +114,7 @@ def fit_scorer(documents: list[list[int]], bad: np.ndarray, ridge: float = 0.1)
         w += np.clip(step, -3, 3)
         if np.abs(step).max() < 1e-6:
             break
-    return dict(zip(buckets[chosen].tolist(), w[:-1].tolist())), float(w[-1])
+    return dict(zip(chosen.tolist(), w[:-1].tolist())), float(w[-1])
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> tuple[dict[int, float], float]:
@@ -130,12 +130,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     def prepare():
         def look(t: str) -> tuple:
             shares = shape(t)
-            return votes(shares), hashed(t, shares)
+            return votes(shares), hashed(t, shares).tobytes()
 
         return look
 
     def looked(rows: DataFrame) -> list:
-        return with_text_result(rows, "text", "_l", "votes array<int>, words array<int>", prepare).drop("text").collect()
+        return with_text_result(rows, "text", "_l", "votes array<int>, words binary", prepare).drop("text").collect()
 
     found = looked(rows)
     if not found:
@@ -147,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     found.sort(key=lambda r: (r._key is None, r._key or 0, r._l.words))
     noted_as = [TOXIC if r._toxic == 1 else BAD if r._quality == 0 else GOOD if r._quality == 1 else ABSTAINS for r in found]
     answers = np.array([[*r._l.votes, a] for r, a in zip(found, noted_as)])
-    return fit_scorer([r._l.words for r in found], labeller_posterior(answers))
+    return fit_scorer([np.frombuffer(r._l.words, np.int32) for r in found], labeller_posterior(answers))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -162,7 +162,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
 
     def prepare():
         def judge(t: str) -> tuple[float, bool]:
-            total = constant + sum(weights.get(b, 0.0) for b in hashed(t, shape(t)))
+            total = constant + sum(weights.get(b, 0.0) for b in hashed(t, shape(t)).tolist())
             bad = float(1 / (1 + np.exp(-min(max(total, -30.0), 30.0))))
             return bad, bad < reject
 
