@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from tidewater.operators import logs as L
 from tidewater.operators import orders as O
 from tidewater.operators import visitors as V
+from tidewater.operators.metrics import with_line_events
 from tidewater.streaming import logs as SL
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
+from tidewater.streaming.metrics import metric_windows_stream
 from tidewater.streaming.runner import finish, run_to_parquet
-from tidewater.sources.tables import APP_LOG_SCHEMA, DB_CHANGES_SCHEMA, read_stream_path
+from tidewater.sources.tables import APP_LOG_SCHEMA, DB_CHANGES_SCHEMA, read_stream_path, read_stream_table
 
 
 def _parts(spark, src, dest, name, n=2):
@@ -65,7 +68,7 @@ def test_split_stream_equals_batch(spark, small_dir, scratch_dir):
         _arrive(st, inbox, i)
         lines = read_stream_path(spark, inbox, APP_LOG_SCHEMA)
         q = (
-            SL.repaired_stream(lines).writeStream.outputMode("append")
+            SL.record_stream(lines).writeStream.outputMode("append")
             .option("checkpointLocation", f"{scratch_dir}/split-ck")
             .foreachBatch(lambda df, bid: SL.write_split(df, bid, out))
             .trigger(availableNow=True).start()
@@ -77,6 +80,23 @@ def test_split_stream_equals_batch(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_split_stream_loses_no_line_that_comes_late(spark, mid_dir, scratch_dir):
+    """The second and third of five parts arrive in swapped order."""
+    inbox, out = f"{scratch_dir}/app_log", f"{scratch_dir}/split"
+    staged = _parts(spark, mid_dir, scratch_dir, "app_log", n=5)
+    for i in (0, 2, 1, 3, 4):
+        _arrive(staged[i], inbox, i)
+        q = (SL.record_stream(read_stream_path(spark, inbox, APP_LOG_SCHEMA)).writeStream.option("checkpointLocation", f"{scratch_dir}/ck")
+             .foreachBatch(lambda df, bid: SL.write_split(df, bid, out)).trigger(availableNow=True).start())
+        finish(q)
+    got = spark.read.option("basePath", out).parquet(f"{out}/kind=*/batch=*")
+    want = L.app_log_split(spark.read.parquet(f"{mid_dir}/app_log.parquet"))
+    columns = ["kind", "seq", "pos"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+    page = json.loads(got.filter("kind = 'page'").first().value)
+    assert {"common", "page", "ts"} <= set(page) and not {"err", "displays"} & set(page)
+
+
 def test_order_wide_stream_equals_batch(spark, small_dir, scratch_dir):
     inbox = f"{scratch_dir}/db"
     staged = _parts(spark, small_dir, scratch_dir, "db_changes", n=1)
@@ -102,3 +122,20 @@ def test_bounces_stream_emits_entries_only(spark, small_dir, scratch_dir):
     # Within one batch in event-time order, every bounce the batch rule finds
     # is either emitted or still waiting for the watermark.
     assert got <= batch
+
+
+def test_metric_windows_lose_nothing_to_clocks_months_off(spark, mid_dir, scratch_dir):
+    """Five parts in order, then two lines that arrive much later and close every window."""
+    inbox = f"{scratch_dir}/app_log.parquet"  # a table stored as a folder
+    log = spark.read.parquet(f"{mid_dir}/app_log.parquet")
+    staged = _parts(spark, mid_dir, scratch_dir, "app_log", n=5)
+    for days in (30, 60):
+        staged.append(f"{scratch_dir}/closing-{days}")
+        last = log.agg((F.max("seq") + days).alias("seq"), (F.max("arrival_ts") + F.expr(f"INTERVAL {days} DAYS")).alias("arrival_ts"))
+        last.withColumn("value", F.lit("{}")).coalesce(1).write.parquet(staged[-1])
+    for i, part in enumerate(staged):
+        _arrive(part, inbox, i)
+        lines = read_stream_table(spark, scratch_dir, "app_log", APP_LOG_SCHEMA)
+        finish(run_to_parquet(metric_windows_stream(lines), f"{scratch_dir}/m", f"{scratch_dir}/m-ck"))
+    seen = spark.read.parquet(f"{scratch_dir}/m").agg(F.sum("cnt")).first()[0]
+    assert seen == with_line_events(log.dropDuplicates(["seq"])).select(F.inline("events")).count()

@@ -20,11 +20,38 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 MS_PER_DAY = 86_400_000
+# First and last millisecond of the years 1 to 9999, the range of dates.
+MIN_MS, MAX_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for blank or broken text."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for blank or broken text, and for
+    text that goes on after one value, which the parser alone would accept."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    return F.when(alone, F.try_parse_json(text))
+
+
+def with_parsed(df, text: str, into: str = "_v"):
+    """Add the parsed ``text`` as column ``into``, computed once per row.
+
+    The optimizer copies a projected expression into every later one that uses
+    it, and would parse a line again for each field.  It never copies the
+    output of a generator.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(into))
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with the numbers of its objects put in quotes.
+
+    Reading a number through any numeric type loses how it was written (12.50,
+    long fractions).  Strings are matched whole, so that nothing inside one is
+    taken for a number; the control character that marks the quotes can't occur
+    in valid JSON.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    marked = F.regexp_replace(text, rf"({string}\s*:\s*)(-?[0-9][0-9.eE+-]*)|({string})", "$1\u0001$2\u0001$3")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
 
 def looks_like_object(text: Column) -> Column:
@@ -112,8 +139,14 @@ def epoch_ms(v: Column) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session zone;
+    null outside the years 1 to 9999 (a time in nanoseconds, say)."""
+    return F.when(ms.between(MIN_MS, MAX_MS), F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int")))
+
+
+def timestamp(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.when(ms.between(MIN_MS, MAX_MS), F.timestamp_millis(ms))
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:

@@ -34,9 +34,7 @@ def change_records(db_changes: DataFrame) -> DataFrame:
     """Parse change lines: ``seq, arrival_ts, reason`` (null when valid),
     ``source_table, operate_type``, ``data`` as ``map<string,variant>`` and
     ``v`` (the parsed line)."""
-    parsed = db_changes.select(
-        "seq", "arrival_ts", "value", J.parse(F.col("value")).alias("_v")
-    )
+    parsed = J.with_parsed(db_changes.select("seq", "arrival_ts", "value"), "value")
     # The data object is read as a map once; the cast succeeds exactly when
     # ``data`` is a JSON object, which is also the validity test.
     parts = parsed.select(
@@ -184,9 +182,9 @@ def dimension_cells(db_changes: DataFrame, rules: DataFrame) -> DataFrame:
     routed = route(valid_changes(db_changes), rules).filter(F.col("kind") == F.lit("dimension"))
     pk_name = F.regexp_replace(F.col("sink_pk"), r"^\s+|\s+$", "")
     pk_name = F.when(pk_name.isNull() | (pk_name == F.lit("")), F.lit("id")).otherwise(pk_name)
-    # Value text comes from a string-typed parse, which writes numbers the way
-    # they appear (0.0 stays 0.0); the variant map gives the kept key set.
-    texts = F.from_json(F.col("value"), "struct<data:map<string,string>>")["data"]
+    # Value text comes from a string-typed parse with numbers put in quotes, so
+    # that they stay as written; the variant map gives the kept key set.
+    texts = F.from_json(J.numbers_as_text(F.col("value")), "struct<data:map<string,string>>")["data"]
     kept_keys = F.map_keys(F.col("kept"))
     cells = routed.select(
         "seq",

@@ -53,7 +53,7 @@ def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = Tru
     once each and every typed value is read from those columns.
     """
     base = ["seq", "arrival_ts"] + (["value"] if keep_value else [])
-    parsed = app_log.select(*base, F.col("value").alias("_text"), J.parse(F.col("value")).alias("_v"))
+    parsed = J.with_parsed(app_log.select(*base, F.col("value").alias("_text")), "_text")
     f = J.with_fields(parsed, "_v", LOG_FIELDS)
     c = F.col
     ts = J.k_epoch_ms(c("_ts"), c("_ts__k"))

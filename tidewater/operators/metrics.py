@@ -72,7 +72,7 @@ def with_line_events(lines: DataFrame) -> DataFrame:
     and the events are built from those columns.
     """
     c = F.col
-    parsed = lines.select("*", J.parse(c("value")).alias("_v"))
+    parsed = J.with_parsed(lines, "value")
     f = J.with_fields(parsed, "_v", METRIC_FIELDS, untyped=("_actions", "_displays"))
     f = f.select(
         "*",

@@ -29,7 +29,7 @@ SEARCH_SOURCE = "SEARCH"
 def window_bounds(ms: Column, size_ms: int = WINDOW_MS) -> list[Column]:
     """``stt`` and ``edt`` timestamps of the window of ``size_ms`` holding ``ms``."""
     start = J.window_start_ms(ms, size_ms)
-    return [F.timestamp_millis(start).alias("stt"), F.timestamp_millis(start + F.lit(size_ms)).alias("edt")]
+    return [J.timestamp(start).alias("stt"), J.timestamp(start + F.lit(size_ms)).alias("edt")]
 
 
 def visitor_stats(app_log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

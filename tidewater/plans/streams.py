@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.queries import _t
@@ -91,7 +92,7 @@ def app_log_split_stream(spark: SparkSession, folder: str) -> DataFrame:
     home = stream_home(spark, "app_log_split", folder)
     lines = app_log_stream(spark, folder)
     q1 = (
-        SL.repaired_stream(lines).writeStream.outputMode("append")
+        SL.record_stream(lines).writeStream.outputMode("append")
         .option("checkpointLocation", f"{home}/checkpoint-split")
         .foreachBatch(lambda df, bid: SL.write_split(df, bid, f"{home}/out"))
         .trigger(availableNow=True)
@@ -121,7 +122,9 @@ def change_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path).select(*SM.RESULT_COLUMNS)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # no batch was written yet
+            raise
         return spark.createDataFrame(
             [], "metric_name string, metric_key string, cnt long, value_sum long, avg_value double, "
                 "window_start long, window_end long"

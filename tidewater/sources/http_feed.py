@@ -31,8 +31,7 @@ def _as_array(v: Column) -> Column:
 
 def unwrap_polls(polls: DataFrame) -> Unwrapped:
     """Split polls into records and rejected polls."""
-    body = F.col("body")
-    v = J.parse(body)
+    body, v = F.col("body"), F.col("_v")
     is_arr = v.isNotNull() & F.coalesce(body.rlike(r"^[ \t\r\n]*\["), F.lit(False))
     is_obj = v.isNotNull() & J.looks_like_object(body)
     wrapped = F.coalesce(*[F.when(J.is_array(J.field(v, f"$.{k}")), _as_array(J.field(v, f"$.{k}"))) for k in WRAPPER_KEYS])
@@ -50,7 +49,7 @@ def unwrap_polls(polls: DataFrame) -> Unwrapped:
         .when(items.isNull(), F.lit("scalar"))
         .when(~all_objects, F.lit("non_object_record"))
     )
-    checked = polls.select("poll_id", "body", reason.alias("reason"), items.alias("items"))
+    checked = J.with_parsed(polls, "body").select("poll_id", "body", reason.alias("reason"), items.alias("items"))
     records = checked.filter(F.col("reason").isNull()).select(
         "poll_id", F.posexplode("items").alias("idx", "rec")
     )

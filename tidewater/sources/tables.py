@@ -42,16 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` read as a stream.
+    """The table ``<folder>/<name>.parquet``, a file or a folder of part files,
+    read as a stream; new part files are picked up as they arrive.
 
-    New files landing in ``folder`` under that name are picked up as they
-    arrive.  For a table stored as a directory of part files, use
-    :func:`read_stream_path` on the directory.
+    The path is given as a pattern because Spark streams a plain path only when
+    it is a folder.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_stream_path(spark, f"{folder.rstrip('/')}/{name}[.]parquet", schema, max_files_per_trigger)
 
 
 def read_stream_path(spark: SparkSession, path: str, schema: str,

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.metrics import average, results_as_json_lines, with_line_events
+from tidewater.streaming.visitors import credible_time
 
 RESULT_COLUMNS = ["metric_name", "metric_key", "cnt", "value_sum", "avg_value", "window_start", "window_end"]
 
 
-def events_stream(lines: DataFrame, delay: str = "1 minute") -> DataFrame:
+def events_stream(lines: DataFrame, delay: str = "3 days") -> DataFrame:
     """Metric events of a raw line stream with ``event_time`` and a watermark.
 
     Copies of a line carry the same ``seq`` and time and are dropped within
@@ -30,13 +31,13 @@ def events_stream(lines: DataFrame, delay: str = "1 minute") -> DataFrame:
     per_line = ev.select(
         "seq",
         "events",
-        F.timestamp_millis(F.coalesce(F.col("line_ms"), F.unix_millis("arrival_ts"))).alias("event_time"),
+        credible_time(F.col("line_ms")).alias("event_time"),
     )
     per_line = per_line.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
     return per_line.select("event_time", F.inline("events"))
 
 
-def metric_windows_stream(lines: DataFrame, size: str = "5 seconds", delay: str = "1 minute") -> DataFrame:
+def metric_windows_stream(lines: DataFrame, size: str = "5 seconds", delay: str = "3 days") -> DataFrame:
     """Count, sum and average per metric, key and event-time window, emitted
     once per window when the watermark passes its end."""
     ev = events_stream(lines, delay)

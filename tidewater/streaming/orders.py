@@ -15,13 +15,14 @@ def _inserts(changes: DataFrame, table: str) -> DataFrame:
     )
 
 
-def order_wide_stream(db_lines: DataFrame, bound_s: int = 5, delay: str = "1 hour") -> DataFrame:
+def order_wide_stream(db_lines: DataFrame, bound_s: int = 5, delay: str = "12 hours") -> DataFrame:
     """Wide order lines emitted as soon as both an order and its line have
     arrived with create times within ``bound_s`` seconds.
 
     Both sides carry a watermark of ``delay`` on their create time, which lets
     Spark drop join state once no partner can still arrive; a resent insert
-    (same id) is dropped within the watermark.
+    (same id) is dropped within the watermark.  The default covers changes that
+    arrive up to half a day late.
     """
     ch = valid_changes(db_lines)
     orders = (

@@ -40,11 +40,9 @@ def run_to_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "appen
     return w.start()
 
 
-def finish(q: StreamingQuery, timeout_s: int = 1800) -> None:
-    """Wait for an available-now query to drain its input; raise its error."""
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"stream {q.name or q.id} did not finish within {timeout_s} s")
+def finish(q: StreamingQuery) -> None:
+    """Wait for an available-now query to drain its input, however long its
+    backlog; raise its error."""
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -18,15 +18,29 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.functions import json as J
 from tidewater.operators.logs import is_visit_entry, valid_records
 from tidewater.operators.summaries import window_bounds
 from tidewater.operators.visitors import BOUNCE_TIMEOUT_MS, is_uv_candidate
 
 
+def credible_time(ms: Column, arrival_column: str = "arrival_ts") -> Column:
+    """The time that a line counts at in a stream: its own, or that of its
+    arrival when its clock is missing, over an hour ahead or over two days behind.
+
+    The largest time seen moves the watermark for all devices, so one clock
+    months ahead would make everything after it late.  With a watermark delay of
+    three days, nothing is late that is read in order of arrival.
+    """
+    own, arrival = J.timestamp(ms), F.col(arrival_column)
+    credible = own.between(arrival - F.expr("INTERVAL 2 DAYS"), arrival + F.expr("INTERVAL 1 HOUR"))
+    return F.when(credible, own).otherwise(arrival)
+
+
 def page_stream(lines: DataFrame) -> DataFrame:
     """Valid page records (without ``start``) of a raw line stream."""
     recs = valid_records(lines, dedupe=False)
@@ -55,8 +69,14 @@ def _bounce_fn(timeout_ms: int):
             if out:
                 yield pd.DataFrame(out, columns=["seq", "mid", "ts", "dt", "page_id"])
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "seq"])
+        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values(["ts", "seq"])
         for r in rows.itertuples(index=False):
+            if pending is not None and (r.ts, r.seq) <= (pending[1], pending[0]):
+                # A copy of the waiting entry, or a page from before it: a late
+                # entry was followed by this one and so bounced.
+                if r.entry and r.seq != pending[0]:
+                    out.append((int(r.seq), mid, int(r.ts), r.dt, r.page_id))
+                continue
             if pending is not None:
                 if r.ts - pending[1] > timeout_ms or r.entry:
                     out.append((pending[0], mid, pending[1], pending[2], pending[3]))
@@ -74,7 +94,7 @@ def _bounce_fn(timeout_ms: int):
     return step
 
 
-def bounces_stream(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, delay: str = "30 minutes") -> DataFrame:
+def bounces_stream(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, delay: str = "3 days") -> DataFrame:
     """Bouncing visit entries, emitted once the next page or event time decides.
 
     Per device, pages of one micro-batch are taken in ``(ts, seq)`` order; a
@@ -84,14 +104,14 @@ def bounces_stream(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, delay:
     pages = page_stream(lines).select(
         "seq", "mid", "ts", "dt", "page_id",
         is_visit_entry(F.col("last_page_id")).alias("entry"),
-        F.timestamp_millis("ts").alias("event_time"),
+        credible_time(F.col("ts")).alias("event_time"),
     ).withWatermark("event_time", delay)
     return pages.groupBy("mid").applyInPandasWithState(
         _bounce_fn(timeout_ms), BOUNCE_OUT, BOUNCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
-def visitor_stats_stream(lines: DataFrame, size: str = "10 seconds", delay: str = "10 minutes") -> DataFrame:
+def visitor_stats_stream(lines: DataFrame, size: str = "10 seconds", delay: str = "3 days") -> DataFrame:
     """Page views, visit entries and stay per window and ``vc, ch, ar, is_new``.
 
     Copies of a line (same ``seq``) are dropped within the watermark; windows
@@ -101,7 +121,7 @@ def visitor_stats_stream(lines: DataFrame, size: str = "10 seconds", delay: str
     """
     pages = (
         page_stream(lines)
-        .withColumn("event_time", F.timestamp_millis("ts"))
+        .withColumn("event_time", credible_time(F.col("ts")))
         .withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["seq"])
     )
