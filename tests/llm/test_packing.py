@@ -31,7 +31,7 @@ def test_tree_finds_the_first_fit():
 def test_units_give_the_tokenizers_ids():
     tokenizer, tokens = Tokenizer.from_str(definition()), P.byte_level_tokens(definition())
     rng = random.Random(8)
-    parts = ["a", "The", "don't", "é", "12", "!?", " ", "  ", "\n", "\t", " \n", "\r\n", "\x85", "\xa0", "\x1c", " ", "<|endoftext|>", "中文", "'s", "\x0b"]
+    parts = ["a", "The", "don't", "é", "12", "!?", " ", "  ", "\n", "\t", " \n", "\r\n", "\x85", "\xa0", "\x1c", " ", "<|endoftext|>", "中文", "'s", "\x0b", "…", "—", "_", "²", "e\u0301", "ab1"]
     for _ in range(4000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
         assert np.frombuffer(tokens.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

@@ -32,14 +32,15 @@ PIECES = ("{key} {type}, start long, length long, ids binary, doc_tokens long, "
 class Tokens(dict):
     """The ids of a unit of text as little-endian 32-bit integers.
 
-    Byte-level vocabularies never join a word with what follows it, so a text is
-    the sequence of its units: words with the space before them, and the
-    remaining white space.  Units seen before are looked up.
+    Byte-level vocabularies never join letters or digits with a mark or a space
+    after them, so a text is the sequence of its units: runs of letters and
+    digits and runs that begin with a mark, each with the space before it, and
+    the remaining white space.  Units seen before are looked up.
     """
 
-    UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    UNITS = re.compile(r" ?[^\W_]+| ?\S+|\s+(?!\S)|\s+")
     #: White space to Python but not to the tokenizer: such texts go whole.
-    ODD = re.compile("[\x1c-\x1f]")
+    ODD = "\x1c\x1d\x1e\x1f"
 
     def __init__(self, encode: Callable[[str], list[int]], whole: tuple[str, ...] = (), remembered: int = 500_000):
         super().__init__()
@@ -52,7 +53,7 @@ class Tokens(dict):
         return found
 
     def of(self, text: str) -> bytes:
-        if self.ODD.search(text) or any(w in text for w in self.whole):
+        if any(w in text for w in (*self.ODD, *self.whole)):
             return np.array(self.encode(text), "<u4").tobytes()
         return b"".join(map(self.__getitem__, self.UNITS.findall(text)))
 
