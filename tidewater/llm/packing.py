@@ -10,6 +10,7 @@ whose nodes hold the most room below them, in logarithmic time.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,7 +50,7 @@ class Tokens(dict):
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= self.remembered:
             self.clear()
-        found = self[unit] = np.array(self.encode(unit), "<u4").tobytes()
+        found = self[unit] = struct.pack(f"<{len(ids := self.encode(unit))}I", *ids)
         return found
 
     def of(self, text: str) -> bytes:
@@ -58,13 +59,28 @@ class Tokens(dict):
         return b"".join(map(self.__getitem__, self.UNITS.findall(text)))
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 characters are their own, the others follow from code point 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def byte_level_tokens(definition: str) -> Tokens:
     """Tokens by a byte-level tokenizer, from its JSON definition."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    model, letters = tokenizer.model, byte_letters()
     special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    return Tokens(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, special)
+
+    def encode(text: str) -> list[int]:
+        if text.removeprefix(" ").isalpha():  # one word: nothing for the tokenizer to split before its model
+            return [t.id for t in model.tokenize(text.encode().decode("latin-1").translate(letters))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return Tokens(encode, special)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
