@@ -44,15 +44,19 @@ def d_time(name: str) -> Column:
     return J.datetime_utc(J.string(_d(name)))
 
 
-def first_inserts(changes: DataFrame, table: str) -> DataFrame:
-    """Insert changes of ``table``, one per ``data.id``: the smallest ``seq``
-    (a record resent with a new ``seq`` counts once)."""
-    ins = changes.filter(
-        (F.col("source_table") == F.lit(table)) & (F.col("operate_type") == F.lit("insert"))
-    ).withColumn("row_id", d_int("id"))
-    ins = ins.filter(F.col("row_id").isNotNull())
-    firsts = ins.groupBy("row_id").agg(F.min_by(F.struct("seq", "data"), F.col("seq")).alias("c"))
-    return firsts.select("row_id", "c.seq", "c.data")
+def first_inserts(changes: DataFrame, tables: list[str], **fields: Column) -> DataFrame:
+    """``source_table, row_id, seq`` and ``fields`` of the insert changes of
+    ``tables``, one per table and ``data.id``: the smallest ``seq`` (a record
+    resent with a new ``seq`` counts once).
+
+    The fields are read before the shuffle, so a row's other data, long notes
+    included, never crosses it.
+    """
+    ins = changes.filter(F.col("source_table").isin(tables) & (F.col("operate_type") == F.lit("insert")))
+    ins = ins.select("source_table", d_int("id").alias("row_id"), "seq", F.struct(*[c.alias(n) for n, c in fields.items()]).alias("row"))
+    firsts = ins.filter(F.col("row_id").isNotNull()).groupBy("source_table", "row_id").agg(
+        F.min("seq").alias("seq"), F.min_by("row", "seq").alias("row"))
+    return firsts.select("source_table", "row_id", "seq", "row.*")
 
 
 def order_latest(db_changes: DataFrame) -> DataFrame:
@@ -103,22 +107,22 @@ def order_wide(db_changes: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFram
     line finds at most one order, so the output never exceeds the lines.
     """
     ch = valid_changes(db_changes)
-    orders = first_inserts(ch, "order_info").select(
-        F.col("row_id").alias("order_id"),
-        d_time("create_time").alias("order_time"),
-        d_int("user_id").alias("user_id"),
-        d_int("province_id").alias("province_id"),
-        d_money("total_amount").alias("total_amount"),
-    )
-    lines = first_inserts(ch, "order_detail").select(
-        F.col("row_id").alias("detail_id"),
-        d_int("order_id").alias("order_id"),
-        d_int("sku_id").alias("sku_id"),
-        d_text("sku_name").alias("sku_name"),
-        d_int("sku_num").alias("sku_num"),
-        d_money("split_total_amount").alias("split_total_amount"),
-        d_time("create_time").alias("detail_time"),
-    )
+    orders = first_inserts(
+        ch, ["order_info"],
+        order_time=d_time("create_time"),
+        user_id=d_int("user_id"),
+        province_id=d_int("province_id"),
+        total_amount=d_money("total_amount"),
+    ).withColumnRenamed("row_id", "order_id")
+    lines = first_inserts(
+        ch, ["order_detail"],
+        order_id=d_int("order_id"),
+        sku_id=d_int("sku_id"),
+        sku_name=d_text("sku_name"),
+        sku_num=d_int("sku_num"),
+        split_total_amount=d_money("split_total_amount"),
+        detail_time=d_time("create_time"),
+    ).withColumnRenamed("row_id", "detail_id")
     gap = F.abs(F.unix_millis("detail_time") - F.unix_millis("order_time"))
     joined = lines.join(orders, "order_id").filter(gap <= F.lit(bound_ms))
     return joined.select(
@@ -129,12 +133,12 @@ def order_wide(db_changes: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFram
 
 def payments(db_changes: DataFrame) -> DataFrame:
     ch = valid_changes(db_changes)
-    return first_inserts(ch, "payment_info").select(
-        F.col("row_id").alias("payment_id"),
-        d_int("order_id").alias("order_id"),
-        d_text("payment_type").alias("payment_type"),
-        d_time("create_time").alias("payment_time"),
-    )
+    return first_inserts(
+        ch, ["payment_info"],
+        order_id=d_int("order_id"),
+        payment_type=d_text("payment_type"),
+        payment_time=d_time("create_time"),
+    ).select(F.col("row_id").alias("payment_id"), "order_id", "payment_type", "payment_time")
 
 
 def payment_wide(pays: DataFrame, wide: DataFrame, bound_ms: int = PAYMENT_BOUND_MS) -> DataFrame:

@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
@@ -108,70 +108,55 @@ def product_stats(app_log: DataFrame, db_changes: DataFrame, size_ms: int = WIND
     comments from insert changes; distinct orders, order amount and distinct
     paid orders from order lines and payments.
 
-    All item kinds are brought to one long shape ``(ms, sku_id, measure
-    flags, order ids, amount)`` and counted by one grouped aggregate.
+    All item kinds are brought to one long shape ``(ms, sku_id, name, measure
+    flags, order ids, amount)`` and counted by one grouped aggregate.  Logs are
+    read once for displays and clicks, changes once for the four tables whose
+    rows count directly.  A SKU's name is the smallest its changes carry.
     """
-    recs = valid_records(app_log)
-    pages = recs.filter(F.col("has_page") & ~F.col("has_start"))
-
-    def item(ms: Column, sku: Column, **flags: Column) -> list[Column]:
-        cols = [ms.alias("ms"), sku.alias("sku_id")]
-        for name in ("display", "click", "favor", "cart", "comment"):
-            cols.append(flags.get(name, F.lit(0)).alias(name))
-        cols.append(flags.get("order_id", F.lit(None).cast("bigint")).alias("order_id"))
-        cols.append(flags.get("paid_order_id", F.lit(None).cast("bigint")).alias("paid_order_id"))
-        cols.append(flags.get("amount", F.lit(None).cast(MONEY)).alias("amount"))
-        cols.append(flags.get("name", F.lit(None).cast("string")).alias("name"))
-        return cols
-
-    sku_text = r"^-?[0-9]+$"
-
-    def sku_of(text: Column) -> Column:
-        return F.when(text.rlike(sku_text), text.try_cast("bigint"))
-
-    displays = pages.select("ts", F.inline(F.coalesce("displays", F.array()))).filter(
-        F.col("item_type") == F.lit("sku_id")
-    ).select(*item(F.col("ts"), sku_of(F.col("item")), display=F.lit(1)))
-    clicks = pages.filter(
-        (F.col("page_id") == F.lit("good_detail")) & (F.col("item_type") == F.lit("sku_id"))
-    ).select(*item(F.col("ts"), sku_of(F.col("item")), click=F.lit(1)))
-
-    ch = valid_changes(db_changes)
-
-    def inserts(table: str, flag: str) -> DataFrame:
-        rows = O.first_inserts(ch, table)
-        return rows.select(*item(
-            F.unix_millis(O.d_time("create_time")), O.d_int("sku_id"),
-            **{flag: F.lit(1)}, name=O.d_text("sku_name"),
-        ))
-
-    lines = O.first_inserts(ch, "order_detail").select(*item(
-        F.unix_millis(O.d_time("create_time")), O.d_int("sku_id"),
-        order_id=O.d_int("order_id"), amount=O.d_money("split_total_amount"), name=O.d_text("sku_name"),
-    ))
-    paid = O.payment_wide(O.payments(db_changes), O.order_wide(db_changes)).select(*item(
-        F.unix_millis("payment_time"), F.col("sku_id"), paid_order_id=F.col("order_id"),
-    ))
+    pages = valid_records(app_log).filter(F.col("has_page") & ~F.col("has_start"))
+
+    def seen(item: Column, measure: str) -> Column:
+        return F.struct(item.alias("item"), F.lit(measure).alias("measure"))
+
+    is_click = (F.col("page_id") == F.lit("good_detail")) & (F.col("item_type") == F.lit("sku_id"))
+    displayed = F.filter("displays", lambda d: d["item_type"] == F.lit("sku_id"))
+    from_logs = pages.select("ts", F.inline(F.concat(
+        F.coalesce(F.transform(displayed, lambda d: seen(d["item"], "display")), F.array()),
+        F.filter(F.array(seen(F.col("item"), "click")), lambda _: is_click),
+    ))).select(
+        F.col("ts").alias("ms"),
+        F.when(F.col("item").rlike(J.INTEGER_TEXT), F.col("item").try_cast("bigint")).alias("sku_id"),
+        "measure",
+    )
+    tables = {"favor_info": "favor", "cart_info": "cart", "comment_info": "comment", "order_detail": "order"}
+    inserted = O.first_inserts(
+        valid_changes(db_changes), list(tables),
+        created=O.d_time("create_time"), sku_id=O.d_int("sku_id"), name=O.d_text("sku_name"),
+        order_id=O.d_int("order_id"), amount=O.d_money("split_total_amount"),
+    )
+    measure = F.coalesce(*[F.when(F.col("source_table") == F.lit(t), F.lit(m)) for t, m in tables.items()])
+    from_changes = inserted.select(F.unix_millis("created").alias("ms"), "sku_id", measure.alias("measure"), "name", "order_id", "amount")
+    paid = O.payment_wide(O.payments(db_changes), O.order_wide(db_changes)).select(
+        F.unix_millis("payment_time").alias("ms"), "sku_id", F.lit("paid").alias("measure"), "order_id")
     items = (
-        displays.unionByName(clicks)
-        .unionByName(inserts("favor_info", "favor"))
-        .unionByName(inserts("cart_info", "cart"))
-        .unionByName(inserts("comment_info", "comment"))
-        .unionByName(lines)
-        .unionByName(paid)
+        from_changes.unionByName(from_logs, allowMissingColumns=True)
+        .unionByName(paid, allowMissingColumns=True)
         .filter(F.col("sku_id").isNotNull() & F.col("ms").isNotNull())
     )
-    names = items.filter(F.col("name").isNotNull()).groupBy("sku_id").agg(F.min("name").alias("sku_name"))
+
+    def of(measure: str, value: Column) -> Column:
+        return F.when(F.col("measure") == F.lit(measure), value)
+
+    def times(measure: str) -> Column:
+        return F.count(of(measure, F.lit(1))).alias(f"{measure}_ct")
+
     counts = items.select(*window_bounds(F.col("ms"), size_ms), "*").groupBy("stt", "edt", "sku_id").agg(
-        F.sum("display").cast("bigint").alias("display_ct"),
-        F.sum("click").cast("bigint").alias("click_ct"),
-        F.sum("favor").cast("bigint").alias("favor_ct"),
-        F.sum("cart").cast("bigint").alias("cart_ct"),
-        F.count_distinct("order_id").alias("order_ct"),
-        F.count_distinct("paid_order_id").alias("paid_order_ct"),
-        F.sum("comment").cast("bigint").alias("comment_ct"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("order_amount"),
-    )
-    return counts.join(names, "sku_id", "left").select(
-        "stt", "edt", "sku_id", "sku_name", *PRODUCT_MEASURES, "order_amount"
+        *map(times, ("display", "click", "favor", "cart", "comment")),
+        F.count_distinct(of("order", F.col("order_id"))).alias("order_ct"),
+        F.count_distinct(of("paid", F.col("order_id"))).alias("paid_order_ct"),
+        F.coalesce(F.sum(of("order", F.col("amount"))), F.lit(0)).cast(MONEY).alias("order_amount"),
+        F.min("name").alias("name"),
     )
+    # Over counted rows: however often a SKU is seen, it has one per window.
+    named = counts.withColumn("sku_name", F.min("name").over(Window.partitionBy("sku_id")))
+    return named.select("stt", "edt", "sku_id", "sku_name", *PRODUCT_MEASURES, "order_amount")
