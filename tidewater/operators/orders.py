@@ -59,13 +59,13 @@ def first_inserts(changes: DataFrame, tables: list[str], **fields: Column) -> Da
     return firsts.select("source_table", "row_id", "seq", "row.*")
 
 
-def order_latest(db_changes: DataFrame) -> DataFrame:
+def order_latest(db_changes: DataFrame, **more: Column) -> DataFrame:
     """Current state of every order: the change with the largest ``seq`` per id.
 
     Columns: ``id, user_id, province_id, order_status, total_amount,
-    create_time, operate_time, deleted, last_seq``.  Taking the largest
-    ``seq`` per key is order-free, so replaying changes leaves the result as
-    it was.
+    create_time, operate_time, deleted, last_seq``, and ``more`` fields of the
+    same change.  Taking the largest ``seq`` per key is order-free, so replaying
+    changes leaves the result as it was.
     """
     ch = valid_changes(db_changes).filter(
         (F.col("source_table") == F.lit("order_info")) & F.col("operate_type").isin(ORDER_CHANGE_TYPES)
@@ -82,6 +82,7 @@ def order_latest(db_changes: DataFrame) -> DataFrame:
             d_time("operate_time").alias("operate_time"),
             (F.col("operate_type") == F.lit("delete")).alias("deleted"),
             F.col("seq").alias("last_seq"),
+            *[c.alias(n) for n, c in more.items()],
         ).alias("s"),
     ).filter(F.col("id").isNotNull())
     latest = typed.groupBy("id").agg(F.max_by("s", "seq").alias("s"))
@@ -154,6 +155,45 @@ def payment_wide(pays: DataFrame, wide: DataFrame, bound_ms: int = PAYMENT_BOUND
     )
 
 
+def order_reconcile(db_changes: DataFrame, late_ms: int = PAYMENT_BOUND_MS) -> DataFrame:
+    """Every order beside its lines and payments, with the first thing that does
+    not match: ``order_id, line_ct, payment_ct, lines_amount, paid_amount,
+    total_amount, finding``.
+
+    ``finding`` is ``no_order`` (deleted ones included), ``no_lines``,
+    ``lines_differ`` (from the order's original amount), ``unpaid``,
+    ``paid_differ`` (from its total), ``paid_late`` (a payment more than
+    ``late_ms`` after the order) or ``ok``.  An order without an amount differs
+    from any sum; a missing time is never late.
+    """
+    orders = order_latest(db_changes, original=d_money("original_total_amount")).filter(~F.col("deleted"))
+    orders = orders.select(F.col("id").alias("order_id"), "total_amount", "original", "create_time")
+    rows = first_inserts(
+        valid_changes(db_changes), ["order_detail", "payment_info"],
+        order_id=d_int("order_id"), split=d_money("split_total_amount"), total=d_money("total_amount"), created=d_time("create_time"),
+    )
+    is_line = F.col("source_table") == F.lit("order_detail")
+    sums = rows.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count_if(is_line).alias("line_ct"), F.count_if(~is_line).alias("payment_ct"),
+        F.sum(F.when(is_line, F.col("split"))).alias("lines_amount"), F.sum(F.when(~is_line, F.col("total"))).alias("paid_amount"),
+        F.max(F.when(~is_line, F.col("created"))).alias("last_paid"),
+    )
+    both = orders.withColumn("known", F.lit(True)).join(sums, "order_id", "full").fillna(0, ["line_ct", "payment_ct"])
+    lines_amount, paid_amount = (F.coalesce(c, F.lit(0)).cast(MONEY) for c in ("lines_amount", "paid_amount"))
+    finding = (
+        F.when(F.col("known").isNull(), F.lit("no_order"))
+        .when(F.col("line_ct") == 0, F.lit("no_lines"))
+        .when(~lines_amount.eqNullSafe(F.col("original")), F.lit("lines_differ"))
+        .when(F.col("payment_ct") == 0, F.lit("unpaid"))
+        .when(~paid_amount.eqNullSafe(F.col("total_amount")), F.lit("paid_differ"))
+        .when(F.unix_millis("last_paid") - F.unix_millis("create_time") > F.lit(late_ms), F.lit("paid_late"))
+        .otherwise(F.lit("ok"))
+    )
+    return both.select(
+        "order_id", "line_ct", "payment_ct", lines_amount.alias("lines_amount"), paid_amount.alias("paid_amount"), "total_amount",
+        finding.alias("finding"))
+
+
 def dim_enrich(routed: DataFrame, provinces: DataFrame) -> DataFrame:
     """Routed order facts with the current province name; facts without a
     match keep their row with a null name.  ``seq, order_id, province_id,

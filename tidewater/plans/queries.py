@@ -19,6 +19,7 @@ from tidewater.operators import reports as R
 from tidewater.operators import rules as RU
 from tidewater.operators import summaries as S
 from tidewater.operators import visitors as V
+from tidewater.operators import visits as VI
 from tidewater.plans.dashboard import dashboard_refresh as _dashboard
 from tidewater.sources.tables import read_table
 
@@ -70,6 +71,18 @@ def bounces(spark, folder):
     return V.bounces(_pages(spark, folder))
 
 
+def visits(spark, folder):
+    return VI.visits(_pages(spark, folder))
+
+
+def display_clicks(spark, folder):
+    return VI.display_clicks(_pages(spark, folder))
+
+
+def device_retention(spark, folder):
+    return VI.device_retention(L.valid_records(_t(spark, folder, "app_log")))
+
+
 def conversion_funnel(spark, folder):
     return V.conversion_funnel(_pages(spark, folder))
 
@@ -170,6 +183,10 @@ def gmv(spark, folder):
     return O.gmv(O.order_latest(_t(spark, folder, "db_changes")))
 
 
+def order_reconcile(spark, folder):
+    return O.order_reconcile(_t(spark, folder, "db_changes"))
+
+
 def order_wide(spark, folder):
     return O.order_wide(_t(spark, folder, "db_changes"))
 
