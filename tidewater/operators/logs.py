@@ -188,6 +188,23 @@ def split_rows(repaired: DataFrame, extra: list[str] | None = None) -> DataFrame
     return exploded.select(*SPLIT_COLUMNS, *extra)
 
 
+def record_without(value: Column, *sections: str) -> Column:
+    """The whole record as JSON text, less some of its sections."""
+    whole = F.try_variant_get(J.parse(value), "$", "map<string,variant>")
+    return F.to_json(F.map_filter(whole, lambda k, _: ~k.isin(*sections)))
+
+
+def output_record(kind: Column, value: Column) -> Column:
+    """What a split row keeps of its record: errors the whole of it, starts all
+    but ``err``, pages all but ``err`` and ``displays``.  A display has its own
+    columns and keeps none."""
+    return (
+        F.when(kind == F.lit("error"), value)
+        .when(kind == F.lit("start"), record_without(value, "err"))
+        .when(kind == F.lit("page"), record_without(value, "err", "displays"))
+    )
+
+
 def app_log_split(app_log: DataFrame) -> DataFrame:
     """Validated, repaired and split app-log rows (see :func:`split_rows`)."""
     return split_rows(repair_is_new(valid_records(app_log)))

@@ -1,4 +1,4 @@
-"""Archiving raw log lines: one folder per arrival day, lines unchanged."""
+"""Raw log lines as archived: unchanged, with the day they arrived."""
 
 from __future__ import annotations
 
@@ -13,8 +13,3 @@ def archive_rows(app_log: DataFrame) -> DataFrame:
     line exactly as read, blank and broken lines included."""
     rows = app_log.select("seq", J.utc_date(F.unix_millis("arrival_ts")).alias("dt"), "value")
     return rows.dropDuplicates(["seq"])
-
-
-def write_archive(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Write lines as text files under ``path/dt=YYYY-MM-DD/``."""
-    rows.select("dt", "value").write.mode(mode).partitionBy("dt").text(path)
