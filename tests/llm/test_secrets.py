@@ -32,6 +32,12 @@ def test_random_strings_are_found_and_plain_ones_left():
         assert kinds(f"see {harmless} now") == [], harmless
 
 
+def test_keys_joined_to_an_id_are_found_with_it():
+    key = "q7Rz0LmX2vKp9TbY4wNc8HsJ3dGf6AeU"
+    for join in "-/_=":
+        assert kinds(f"see 507f1f77bcf86cd799439011{join}{key} now") == [("entropy", f"507f1f77bcf86cd799439011{join}{key}")]
+
+
 def test_windows_equal_recomputed_entropy():
     rng = random.Random(1)
     for _ in range(200):

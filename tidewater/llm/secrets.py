@@ -4,8 +4,8 @@ Known forms are assignments to names such as ``token``, cloud access keys and
 long hexadecimal strings.  Beyond them, every long unbroken string is read
 through a sliding window per character class: the window's Shannon entropy is
 kept up to date from its character counts as it moves, and stretches that stay
-above the class's threshold are reported.  Strings of known harmless forms are
-left alone.
+above the class's threshold are reported, overlapping ones of several classes
+as one.  Strings of known harmless forms are left alone.
 """
 
 from __future__ import annotations
@@ -66,6 +66,17 @@ def random_stretches(text: str, least_bits: float) -> list[tuple[int, int]]:
     return found
 
 
+def merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches in order, those that overlap or touch as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(stretches):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def scan(text: str) -> list[tuple[str, int, int]]:
     """All secret spans of a text, by start and kind."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -75,14 +86,11 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     for candidate in CANDIDATE.finditer(text):
         if ALLOWED.fullmatch(candidate[0]):
             continue
-        taken: list[tuple[int, int]] = []
+        found = []
         for members, least_bits in CLASSES:
             for run in members.finditer(text, *candidate.span()):
-                for a, b in random_stretches(run[0], least_bits):
-                    a, b = a + run.start(), b + run.start()
-                    if not any(s <= a and b <= e for _, s, e in known) and not any(s < b and a < e for s, e in taken):
-                        taken.append((a, b))
-        spans += [("entropy", a, b) for a, b in taken]
+                found += [(a + run.start(), b + run.start()) for a, b in random_stretches(run[0], least_bits)]
+        spans += [("entropy", a, b) for a, b in merged(found) if not any(s <= a and b <= e for _, s, e in known)]
     return ordered(spans, KINDS)
 
 
