@@ -38,6 +38,16 @@ def test_keys_joined_to_an_id_are_found_with_it():
         assert kinds(f"see 507f1f77bcf86cd799439011{join}{key} now") == [("entropy", f"507f1f77bcf86cd799439011{join}{key}")]
 
 
+def test_random_keys_of_every_alphabet_are_found():
+    rng = random.Random(2)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for alphabet in ("0123456789abcdef", lower + "0123456789", upper + "0123456789", upper + "234567"):
+        for length in (20, 24):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(1000)]
+            assert sum(bool(kinds(f"use {key} here")) for key in keys) > 950, (alphabet, length)
+    assert kinds("see internationalconferenceonlanguages2024 and api/internationalconferences/v2x") == []
+
+
 def test_windows_equal_recomputed_entropy():
     rng = random.Random(1)
     for _ in range(200):

@@ -30,9 +30,15 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Character classes, narrowest first, and the bits per character that a
-#: window of random ones exceeds and written language does not reach.
-CLASSES = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.8))
+#: Character classes, narrowest first, and the bits per character of a window.
+#: Those of one letter case with digits lie below 99 of 100 windows of random
+#: characters; written language reaches them too, so runs of it are left out
+#: by ``WORD``.  Mixed strings have a threshold that language does not reach.
+CLASSES = ((re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 3.0), (re.compile(r"[0-9a-z]{20,}"), 3.4),
+           (re.compile(r"[0-9A-Z]{20,}"), 3.3), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.8))
+ONE_CASE = CLASSES[1:3]
+#: Joined words of one letter case, also with a number behind them.
+WORD = re.compile(r"(?:[a-z]*|[A-Z]*)[0-9]{0,8}|[0-9]*")
 #: Harmless forms: no digit or no letter at all, UUIDs, paths and names made of
 #: plain words and short numbers.
 ALLOWED = re.compile(
@@ -87,8 +93,11 @@ def scan(text: str) -> list[tuple[str, int, int]]:
         if ALLOWED.fullmatch(candidate[0]):
             continue
         found = []
-        for members, least_bits in CLASSES:
+        for kind in CLASSES:
+            members, least_bits = kind
             for run in members.finditer(text, *candidate.span()):
+                if kind in ONE_CASE and WORD.fullmatch(run[0]):
+                    continue
                 found += [(a + run.start(), b + run.start()) for a, b in random_stretches(run[0], least_bits)]
         spans += [("entropy", a, b) for a, b in merged(found) if not any(s <= a and b <= e for _, s, e in known)]
     return ordered(spans, KINDS)
