@@ -57,6 +57,14 @@ def test_every_document_keeps_its_share(spark):
         assert max(rates) - min(rates) < 0.35, rates
 
 
+def test_documents_without_a_key_and_repeated_ones_are_mixed_one_by_one(spark):
+    rows = [(None, "abc"[i % 3], "w " * (1 + i % 50)) for i in range(1500)] + [(7, "b", "x y z")] * 600
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets = {r.source: r.target for r in M.source_targets(docs.select("source", F.regexp_count("text", F.lit(M.WORD)).alias("size"))).collect()}
+    mixed = M.mixed_documents(docs).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(M.WORD))).alias("taken")).collect()
+    assert len(mixed) == 3 and all(abs(r.taken - targets[r.source]) <= 50 for r in mixed), (mixed, targets)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, 1), (2, "s", "", 2), (3, "s", "a b c", 3), (3, "s", "a b c", 3), (None, "t", "d\x0be", 4)],
                                  "doc_id long, source string, text string, size int")

@@ -89,7 +89,7 @@ def _in_blocks(rows: DataFrame, blocks: Column, decide) -> DataFrame:
     """``decide`` on the rows of each of so many ``blocks`` of a source, given as
     an array, longest documents first; the same columns with new ``part``s."""
     columns = [c for c in rows.columns if c != "source"]
-    home = F.pmod(F.xxhash64(F.lit("block"), "key", "size", "chance"), blocks)
+    home = F.pmod(F.xxhash64(F.lit("block"), "chance"), blocks)
     row = F.struct((-F.col("size")).alias("longest"), *columns)
     packed = rows.groupBy("source", home.alias("home")).agg(F.array_sort(F.collect_list(row)).alias("rows"))
     decided = packed.select("source", F.explode(decide(F.col("rows"))).alias("r"))
@@ -108,25 +108,32 @@ def round_in_turn(rows: Column) -> Column:
     return F.aggregate(rows, start, _round, lambda s: s["closed"])
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most: float = MOST, seed: int = 0) -> DataFrame:
-    """``key, size, source_size, target, copies, taken``: one row per document.
+def _identities(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with ``identity``, another one for each row.
 
-    ``size`` counts words, none in a null text; ``taken`` is ``copies`` times
-    ``size``.  A source's taken words differ from its target by a fraction of one
-    document.  Reruns agree.  Repeated rows are separate documents; a null
-    source is a source of its own.
+    It comes from what a row holds, so that it does not depend on the order of
+    reading; only rows that hold the same are told apart by their ``row``.
     """
+    repeated = sizes.groupBy("content").count().filter("count > 1").select(F.col("content").alias("_repeated"))
+    marked = sizes.join(repeated, F.col("content") == F.col("_repeated"), "left")
+    tie = F.when(F.col("_repeated").isNotNull(), F.col("row"))
+    return marked.withColumn("identity", F.xxhash64("content", tie)).drop("content", "_repeated")
+
+
+def _mix_rows(docs: DataFrame, row: Column, key: str, source: str, text: str,
+              weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most: float = MOST, seed: int = 0) -> DataFrame:
+    """``row, key, size, source_size, target, copies``: one row per document."""
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size")), "sizes")
+    sizes = stored(docs.select(row.alias("row"), F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"),
+                               F.xxhash64(key, source, text).alias("content")), "sizes")
     targets = stored(source_targets(sizes, weights, total, most), "targets")
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
-    rows = (sizes.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
-            .select("source", "key", "size", "source_size", "target", "documents", F.floor(rate).alias("whole"),
-                    F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0).alias("part"),
-                    _chance(F.lit(seed), "key", "size").alias("chance")))
+    rows = (_identities(sizes).join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
+            .select("source", "size", _chance(F.lit(seed), "identity").alias("chance"), "row", "key", "source_size", "target",
+                    "documents", F.floor(rate).alias("whole"),
+                    F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0).alias("part")))
     undecided = (F.col("part") > 0) & (F.col("part") < 1)
-    last = undecided & (_chance(F.lit("last"), "key", "chance") * F.col("documents") < BLOCK)
+    last = undecided & (_chance(F.lit("last"), "chance") * F.col("documents") < BLOCK)
     decided, held_back, open_rows = rows.filter(~undecided), rows.filter(last), rows.filter(undecided & ~last)
     per_block, left = BLOCK, targets.agg(F.max("documents")).first()[0] or 0
     while left > BLOCK:
@@ -134,15 +141,29 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
         decided, open_rows = decided.unionByName(traded.filter(~undecided)), traded.filter(undecided)
         per_block, left = per_block * BLOCK, -(-left // BLOCK)
     decided = decided.unionByName(_in_blocks(open_rows.unionByName(held_back), F.lit(1), round_in_turn))
-    copies = (F.col("whole") + F.col("part").cast("long")).alias("copies")
-    return decided.select(F.col("key").alias(key), "size", "source_size", "target", copies).withColumn("taken", F.col("copies") * F.col("size"))
+    return decided.select("row", "key", "size", "source_size", "target", (F.col("whole") + F.col("part").cast("long")).alias("copies"))
+
+
+def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **how) -> DataFrame:
+    """``key, size, source_size, target, copies, taken``: one row per document.
+
+    ``size`` counts words, none in a null text; ``taken`` is ``copies`` times
+    ``size``.  A source's taken words differ from its target by a fraction of one
+    document.  Reruns agree.  Repeated rows and rows without a key are separate
+    documents; a null source is a source of its own.  ``how`` may give
+    ``weights``, ``total``, ``most`` and ``seed``.
+    """
+    mix = _mix_rows(docs, F.monotonically_increasing_id(), key, source, text, **how)
+    return mix.select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **how) -> DataFrame:
     """``docs`` with each document repeated as often as the mix takes it.
 
-    Repeated rows of one key are all taken equally often.
+    The documents are stored with a number for each row, by which they meet
+    their copies again: keys may be missing or repeated.
     """
-    taken = mix_sources(docs, key, source, text, **how).groupBy(F.col(key).alias("_key")).agg(F.min("copies").alias("_copies"))
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = _mix_rows(numbered, F.col("_row"), key, source, text, **how).select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
     times = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_time")
-    return docs.join(taken, F.col(key).eqNullSafe(F.col("_key"))).select(*docs.columns, times).drop("_time")
+    return numbered.join(taken, "_row").select(*docs.columns, times).drop("_time")
