@@ -11,6 +11,7 @@ from tidewater.operators import logs as L
 from tidewater.operators import orders as O
 from tidewater.operators import visitors as V
 from tidewater.operators.metrics import with_line_events
+from tidewater.plans import streams
 from tidewater.streaming import logs as SL
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
@@ -139,3 +140,22 @@ def test_metric_windows_lose_nothing_to_clocks_months_off(spark, mid_dir, scratc
         finish(run_to_parquet(metric_windows_stream(lines), f"{scratch_dir}/m", f"{scratch_dir}/m-ck"))
     seen = spark.read.parquet(f"{scratch_dir}/m").agg(F.sum("cnt")).first()[0]
     assert seen == with_line_events(log.dropDuplicates(["seq"])).select(F.inline("events")).count()
+
+
+def test_finished_runs_return_open_windows_and_waiting_entries(spark, small_dir):
+    """The same as over the stored table at once, though nothing later closes the last days."""
+    log = spark.read.parquet(f"{small_dir}/app_log.parquet").dropDuplicates(["seq"])
+    events = with_line_events(log).select(SV.credible_time(F.col("line_ms")).alias("t"), F.inline("events"))
+    want = events.groupBy(F.unix_millis(F.window("t", "5 seconds")["start"]), "metric_name", "metric_key").agg(F.count("*"), F.sum("value"))
+    got = streams.metric_windows_watermarked(spark, small_dir).select("window_start", "metric_name", "metric_key", "cnt", "value_sum")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+    pages = SV.page_stream(log).withColumn("t", SV.credible_time(F.col("ts")))
+    want = pages.groupBy(F.window("t", "10 seconds")["start"], "vc", "ch", "ar", "is_new").agg(
+        F.count("*"), F.count_if(L.is_visit_entry(F.col("last_page_id"))), F.coalesce(F.sum("during_time"), F.lit(0)))
+    got = streams.visitor_stats_stream(spark, small_dir).drop("edt")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+    want = V.bounces(L.page_rows(log)).select("seq", "mid", "ts", "dt", "page_id")
+    got = streams.bounces_stream(spark, small_dir).select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

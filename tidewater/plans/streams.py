@@ -4,7 +4,9 @@ Each function starts its query with an available-now trigger, so it drains
 what is in ``folder`` and stops, then returns what the sink holds.  The
 checkpoint and outputs live under the session's checkpoint folder, keyed by
 job and source: running the job again resumes from its checkpoint and emits
-nothing twice.
+nothing twice.  Jobs that wait for a watermark also return what is still open,
+as it stands: windows with their totals so far, and last entries of devices.
+Sinks take those when the watermark passes them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from tidewater.streaming import logs as SL
 from tidewater.streaming import metrics as SM
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
-from tidewater.streaming.runner import app_log_stream, db_changes_stream, finish, run_to_parquet, stream_home
+from tidewater.streaming.runner import app_log_stream, db_changes_stream, finish, run_to_parquet, still_open, stream_home
 
 
 def _run(spark: SparkSession, job: str, folder: str, result: DataFrame, mode: str = "append") -> DataFrame:
@@ -29,6 +31,10 @@ def _run(spark: SparkSession, job: str, folder: str, result: DataFrame, mode: st
     return spark.read.parquet(f"{home}/out")
 
 
+def _open(spark: SparkSession, job: str, folder: str, values: str) -> DataFrame:
+    return still_open(spark, f"{stream_home(spark, job, folder)}/checkpoint", values)
+
+
 def daily_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each device-day once, from the log stream."""
     out = _run(spark, "daily_unique_visitors", folder, SV.unique_visitors_stream(app_log_stream(spark, folder)))
@@ -36,11 +42,16 @@ def daily_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bounces_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, "bounces", folder, SV.bounces_stream(app_log_stream(spark, folder)))
+    """Visit entries after which the device left, or has sent no page since."""
+    out = _run(spark, "bounces", folder, SV.bounces_stream(app_log_stream(spark, folder)))
+    return out.unionByName(_open(spark, "bounces", folder, "seq: long, ts: long, dt: date, page_id: string"))
 
 
 def visitor_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, "visitor_stats", folder, SV.visitor_stats_stream(app_log_stream(spark, folder)))
+    """Page views, visits and stay of every window, the open ones included."""
+    out = _run(spark, "visitor_stats", folder, SV.visitor_stats_stream(app_log_stream(spark, folder)))
+    waiting = _open(spark, "visitor_stats", folder, "pv_ct: long, sv_ct: long, dur_sum: long")
+    return out.unionByName(SV.window_stats(waiting.fillna(0, ["dur_sum"])))
 
 
 def order_wide_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +65,7 @@ def _metric_sinks(spark: SparkSession, job: str, folder: str):
 
 def metric_windows_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time metric windows closed by a watermark, written to the three sinks;
-    returns the relational table's rows."""
+    returns the relational table's rows and the windows still open."""
     home, topic, table, js = _metric_sinks(spark, "metric_windows_watermarked", folder)
     results = SM.metric_windows_stream(app_log_stream(spark, folder))
     q = (
@@ -65,7 +76,10 @@ def metric_windows_watermarked(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     finish(q)
-    return _read_or_empty(spark, table)
+    closed = _read_or_empty(spark, table)
+    if not closed.inputFiles():  # no batch was run yet
+        return closed
+    return closed.unionByName(SM.window_results(_open(spark, "metric_windows_watermarked", folder, "cnt: long, value_sum: long")))
 
 
 def metric_windows_processing_time(spark: SparkSession, folder: str) -> DataFrame:

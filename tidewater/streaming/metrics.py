@@ -44,7 +44,12 @@ def metric_windows_stream(lines: DataFrame, size: str = "5 seconds", delay: str
     agg = ev.groupBy(F.window("event_time", size), "metric_name", "metric_key").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum("value").alias("value_sum")
     )
-    return agg.select(
+    return window_results(agg)
+
+
+def window_results(totals: DataFrame) -> DataFrame:
+    """The result columns from ``window, metric_name, metric_key, cnt, value_sum``."""
+    return totals.select(
         "metric_name", "metric_key", "cnt", "value_sum",
         average(F.col("value_sum"), F.col("cnt")).alias("avg_value"),
         F.unix_millis("window.start").alias("window_start"),

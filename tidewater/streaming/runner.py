@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.session import work_dir
@@ -46,3 +47,16 @@ def finish(q: StreamingQuery) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def still_open(spark: SparkSession, checkpoint: str, values: str) -> DataFrame:
+    """What a stopped query's aggregate or keyed state has not emitted yet.
+
+    One row per key, with the key's columns and the state's, which ``values``
+    names and types in order (a DDL string).
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    held = operators.filter(F.col("operatorName").isin("stateStoreSave", "applyInPandasWithState")).first()
+    state = spark.read.format("statestore").option("operatorId", held.operatorId).load(checkpoint)
+    inner = "value.groupState" if held.operatorName == "applyInPandasWithState" else "value"
+    return state.select("key.*", F.col(inner).cast(f"struct<{values}>").alias("_v")).select("*", "_v.*").drop("_v")

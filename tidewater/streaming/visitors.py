@@ -130,7 +130,12 @@ def visitor_stats_stream(lines: DataFrame, size: str = "10 seconds", delay: str
         F.sum(is_visit_entry(F.col("last_page_id")).cast("int")).cast("bigint").alias("sv_ct"),
         F.coalesce(F.sum("during_time"), F.lit(0).cast("bigint")).alias("dur_sum"),
     )
-    return agg.select(
+    return window_stats(agg)
+
+
+def window_stats(totals: DataFrame) -> DataFrame:
+    """The result columns, with the window's bounds in place of ``window``."""
+    return totals.select(
         F.col("window.start").alias("stt"), F.col("window.end").alias("edt"),
         "vc", "ch", "ar", "is_new", "pv_ct", "sv_ct", "dur_sum",
     )
