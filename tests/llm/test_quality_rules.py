@@ -37,6 +37,13 @@ def test_odd_rows(spark):
     assert Q.judge_quality(docs.limit(0), docs.select("doc_id")).count() == 0
 
 
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    trusted = Q.trusted_documents(docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")))
+    extra = spark.createDataFrame([(None, "word")], "doc_id long, text string")
+    assert [tuple(r)[1:] for r in Q.count_ngrams(docs.union(extra), trusted).collect()] == [(30_001, 30_000)]
+
+
 def test_clean_held_out_documents_stay_and_junk_goes(spark, large_dir):
     docs = spark.read.parquet(os.path.join(large_dir, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(large_dir, "labels.parquet"))

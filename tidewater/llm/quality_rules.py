@@ -25,8 +25,6 @@ BUCKETS = 1 << 16
 WINDOW = 5
 #: Share of the held-out trusted documents that may score below the threshold.
 MISSED_SHARE = 0.005
-#: Trusted documents that the target counts use at most.
-TRUSTED_AT_MOST = 20_000
 SYMBOLS = "#*$%&|<>"
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -44,27 +42,24 @@ def buckets(text: str) -> np.ndarray:
 def count_ngrams(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``bucket, raw, target``: n-grams of all documents and of the trusted ones.
 
-    ``trusted`` holds the keys of at most a bounded number of documents, so it
-    is sent to every task.  Each task adds up its own texts first.
+    The trusted texts are read a second time, so that documents without a key
+    take no part in the join.  Each task adds up its own texts first.
     """
-    trusted = trusted.select(F.col(key).alias("_trusted_key")).distinct()
-    marked = docs.select(key, text).join(F.broadcast(trusted), F.col(key) == F.col("_trusted_key"), "left")
-    marked = marked.select(F.col(text).alias("text"), F.col("_trusted_key").isNotNull().alias("trusted"))
+    texts = docs.select(key, text)
+    of_trusted = texts.join(trusted.select(key).distinct(), key, "left_semi")
+    marked = texts.select(text, F.lit(False).alias("trusted")).union(of_trusted.select(text, F.lit(True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for text_, is_target in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = buckets(text_ or "")
+                side = counts[int(is_target)]
                 if len(found) < BUCKETS // 8:
-                    np.add.at(counts[0], found, 1)
-                    if is_target:
-                        np.add.at(counts[1], found, 1)
+                    np.add.at(side, found, 1)
                 else:
-                    here = np.bincount(found, minlength=BUCKETS)
-                    counts[0] += here
-                    counts[1] += here * is_target
-        seen = np.flatnonzero(counts[0])
+                    side += np.bincount(found, minlength=BUCKETS)
+        seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen.astype(np.int32)), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
             names=["bucket", "raw", "target"])
@@ -137,7 +132,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     fold = F.pmod(F.xxhash64(F.lit("threshold"), F.col(key)), F.lit(5))
     counts = count_ngrams(docs, trusted.filter(fold != 0), key, text)
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(counts))
-    held_out = docs.select(key, text).join(F.broadcast(trusted.filter(fold == 0).select(key).distinct()), key, "left_semi")
+    held_out = docs.select(key, text).join(trusted.filter(fold == 0).select(key).distinct(), key, "left_semi")
     least = threshold(held_out, ratios, text, missed_share)
 
     def prepare():
@@ -155,8 +150,6 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     return with_text_result(docs, text, into, f"{MEASURES}, base_failed boolean, score double, kept boolean", prepare)
 
 
-def trusted_documents(labels: DataFrame, at_most: int = TRUSTED_AT_MOST) -> DataFrame:
-    """Keys of documents labelled good and harmless: a fixed choice of at most
-    ``at_most``, in the order of a hash of the key."""
-    good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-    return good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Keys of all documents labelled good and harmless."""
+    return labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id")
