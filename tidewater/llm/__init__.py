@@ -12,6 +12,9 @@ Every operator takes DataFrames and returns a DataFrame:
 * ``chat``                one training example per assistant turn
 * ``quality_classifier``  weak labels, reconciled and distilled into a hashed scorer
 * ``mixing``              repeating documents so that sources reach target weights
+* ``main_text``           the article of a web page, by scoring its element tree
+* ``prefix_trie``         shared beginnings of conversations, counted in a trie
+* ``token_alignment``     where two tokenizers agree, and which of their tokens match
 
 ``jobs`` wires them to a folder of stored tables.
 """

@@ -8,11 +8,12 @@ document, piece or neighbour with counts and digests to compare runs by.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, near_duplicates, neighbours, packing, personal_data, quality_classifier, quality_rules, secrets
+from tidewater.llm import main_text, mixing, near_duplicates, neighbours, packing, personal_data, quality_classifier, quality_rules, secrets, token_alignment
 from tidewater.llm.spans import count_of, written
 from tidewater.llm.token_counts import count_tokens, read_pieces, vocabulary_path
 from tidewater.sources.tables import read_table
@@ -91,3 +92,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with weighted sources takes of every document."""
     return mixing.mix_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def both_tokenizers(spark: SparkSession) -> Callable[[], tuple[token_alignment.Split, token_alignment.Split]]:
+    """The byte-level and the SentencePiece tokenizer in ``TOKENIZER_DIR``, sent to every task."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        files = spark.sparkContext.broadcast((byte_level_tokenizer(), f.read()))
+    return lambda: (token_alignment.byte_level_split(files.value[0]), token_alignment.piece_split(files.value[1]))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers split every document, and how usual their pairs of tokens are."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_alignment.align_tokenizers(docs, both_tokenizers(spark)).select("doc_id", "alignment.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what the site puts around it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "main.*")
