@@ -5,10 +5,15 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tidewater.llm import token_alignment as A
-from tidewater.llm.jobs import both_tokenizers
+from tidewater.llm.jobs import both_tokenizers, byte_level_tokenizer
+
+PARTS = ["a", "The", " the", "don't", "naïve", "12", "3.5", "!?", " ", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", "\x1c", "\u3000", "<|endoftext|>", "<s>", "</s>", "<unk>",
+    "<0x41>", "中文", "'s", " 's", "\x00", "é", "ﬁ", "…", "▁", " ▁x", "🙂", "\u2028", "internationalisation"]
 
 
 def spans(sizes):
@@ -49,22 +54,31 @@ def aligned(docs, splits):
     return [tuple(r.alignment) for r in A.align_tokenizers(docs, splits).orderBy("doc_id").collect()]
 
 
-def test_common_ends():
+@pytest.mark.parametrize("stride", [1, 3, 256])
+def test_ranks(monkeypatch, stride):
+    monkeypatch.setattr(A, "STRIDE", stride)
     rng = random.Random(3)
-    for _ in range(2000):
-        a, b = (sorted(rng.sample(range(60), rng.randint(0, rng.choice([3, 40])))) for _ in "ab")
-        assert A.common_ends(a, b) == [(a.index(x), b.index(x)) for x in a if x in b]
+    for _ in range(1500):
+        short, long = (sorted({99, *rng.sample(range(60), rng.randint(0, most))}) for most in (rng.choice([3, 40]), 50))
+        assert A.ranks(np.array(short), np.array(long)).tolist() == [sum(x < value for x in long) for value in short]
+
+
+def test_ids_are_those_of_the_tokenizer():
+    tokenizer = Tokenizer.from_str(byte_level_tokenizer())
+    tokenizer.encode_special_tokens = True
+    split, rng = A.byte_level_split(byte_level_tokenizer()), random.Random(6)
+    for _ in range(3000):
+        text = "".join(rng.choice(PARTS) for _ in range(rng.randint(0, 14)))
+        assert split(text)[0].tolist() == tokenizer.encode(" " + text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("piece", [A.PIECE, 300])
 def test_texts_with_every_kind_of_character(spark, monkeypatch, piece):
-    """Words are looked up, yet the ids are those of the whole text; counts may come in pieces."""
+    """Also when the counts come in pieces."""
     monkeypatch.setattr(A, "PIECE", piece)
     splits = both_tokenizers(spark)
     rng = random.Random(4)
-    parts = ["a", "The", " the", "don't", "naïve", "12", "3.5", "!?", " ", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", "\x1c", "\u3000", "<|endoftext|>", "<s>", "</s>", "<unk>",
-             "<0x41>", "中文", "'s", " 's", "\x00", "é", "ﬁ", "…", "▁", " ▁x", "🙂", "\u2028", "internationalisation"]
-    texts = [None, "", " ", "a", " a", "a ", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 14))) for _ in range(700)), "x" * 3000, "the end"]
+    texts = [None, "", " ", "a", " a", "a ", *("".join(rng.choice(PARTS) for _ in range(rng.randint(1, 14))) for _ in range(700)), "x" * 3000, "the end"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, _part0 string").repartition(3)
     want = expected(texts, *splits())
     assert aligned(docs, splits) == want
@@ -79,13 +93,16 @@ def test_whole_documents(spark, small_dir):
 
 
 def test_odd_rows(spark):
-    letters = lambda text: ([1, *map(ord, text)], [1] * (len(text) + 1))
+    letters = lambda text: (np.array([1, *map(ord, text)]), np.ones(len(text) + 1, int))
     docs = spark.createDataFrame([(1, "ab", 1), (1, "ab", 1), (2, None, 2), (3, "b", 3)], "doc_id long, text string, alignment int")
     assert aligned(docs, lambda: (letters, letters)) == expected(["ab", "ab", None, "b"], letters, letters)
     assert A.align_tokenizers(docs.limit(0), lambda: (letters, letters)).count() == 0
 
 
-def test_long_texts_take_time_in_proportion():
-    sizes = [3, 1, 2, 4] * 100_000
-    one, other = (list(range(len(sizes))), sizes), (list(range(len(sizes))), sizes[::-1])
-    assert A.align(one, other).n_groups > 0
+def test_long_texts(spark):
+    """A long word and long white space, of which a tokenizer could tire."""
+    a, b = both_tokenizers(spark)()
+    for text in ("ab" * 1_000_000, " " * 2_000_000, "-" * 2_000_000):
+        x, y = a(text), b(text)
+        aligned = A.align(x[1], y[1])
+        assert aligned.group_a[-1] == aligned.group_b[-1] and aligned.linked_b[-1] == len(y[0]) - 1

@@ -26,6 +26,8 @@ WINDOW = 5
 #: Share of the held-out trusted documents that may score below the threshold.
 MISSED_SHARE = 0.005
 SYMBOLS = "#*$%&|<>"
+#: Bits of the filter of trusted keys, and how many of them a key sets.
+FILTER_BITS, FILTER_HASHES = 1 << 26, 3
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -39,6 +41,38 @@ def buckets(text: str) -> np.ndarray:
     return (gram * np.uint32(2654435761)) >> np.uint32(16)
 
 
+def with_texts(docs: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, text`` of the documents named in ``keys``.
+
+    Whole texts would be much to shuffle for a join.  A filter of fixed size
+    holds the keys first, and hardly any texts but theirs reach the join, at
+    every size of the tables.
+    """
+    spark = docs.sparkSession
+    keys = keys.select(F.col(key).cast(docs.schema[key].dataType).alias(key))
+    bits = keys.select(F.explode(F.array(*[F.xxhash64(F.lit(i), key) for i in range(FILTER_HASHES)])).alias("h")).select(
+        F.pmod("h", F.lit(FILTER_BITS)).alias("bit"))
+    words = bits.groupBy(F.shiftright("bit", 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 32, np.uint32)
+    table[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.uint32)
+    held = spark.sparkContext.broadcast(table)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = held.value
+        for batch in batches:
+            found = np.ones(batch.num_rows, bool)
+            for column in batch.columns[2:]:
+                bit = column.to_numpy(zero_copy_only=False)
+                found &= (table[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool)
+            yield batch.select([0, 1]).filter(pa.array(found))
+
+    hashed = docs.filter(F.col(key).isNotNull()).select(
+        F.col(key), F.col(text), *[F.pmod(F.xxhash64(F.lit(i), key), F.lit(FILTER_BITS)).alias(f"h{i}") for i in range(FILTER_HASHES)])
+    near = hashed.mapInArrow(passing, docs.select(key, text).schema)
+    return near.join(keys.select(key).distinct().hint("merge"), key, "left_semi")
+
+
 def count_ngrams(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``bucket, raw, target``: n-grams of all documents and of the trusted ones.
 
@@ -46,7 +80,7 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     take no part in the join.  Each task adds up its own texts first.
     """
     texts = docs.select(key, text)
-    of_trusted = texts.join(trusted.select(key).distinct(), key, "left_semi")
+    of_trusted = with_texts(docs, trusted, key, text)
     marked = texts.select(text, F.lit(False).alias("trusted")).union(of_trusted.select(text, F.lit(True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +126,14 @@ def threshold(held_out: DataFrame, ratios: Broadcast, text: str = "text",
     """The score that all but ``missed_share`` of the held-out trusted texts reach."""
     scored = with_text_result(held_out.select(text), text, "_r", "score double",
                               lambda: lambda t: (score(t, ratios.value),))
-    least = scored.agg(F.percentile_approx("_r.score", missed_share, 100_000)).first()[0]
-    return float("-inf") if least is None else least
+    # Counted by ten-thousandths, so that the result doesn't depend on the order of rows.
+    counts = sorted(scored.groupBy(F.floor(F.col("_r.score") * 10_000).alias("at")).count().collect())
+    below, least = 0, missed_share * sum(n for _, n in counts)
+    for at, n in counts:
+        below += n
+        if below > least:
+            return at / 10_000
+    return float("-inf")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -132,7 +172,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     fold = F.pmod(F.xxhash64(F.lit("threshold"), F.col(key)), F.lit(5))
     counts = count_ngrams(docs, trusted.filter(fold != 0), key, text)
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(counts))
-    held_out = docs.select(key, text).join(trusted.filter(fold == 0).select(key).distinct(), key, "left_semi")
+    held_out = with_texts(docs, trusted.filter(fold == 0), key, text)
     least = threshold(held_out, ratios, text, missed_share)
 
     def prepare():

@@ -5,134 +5,131 @@ falls into groups.  Within a group, tokens whose byte ranges overlap are linked.
 How many documents link a pair of ids tells which token of the one vocabulary
 stands for which of the other.
 
-A text is aligned word by word, since neither vocabulary joins a word with the
-space after it, and words seen before are looked up.  Documents are read twice:
-once to count the pairs, once to measure every document by those counts.
+Texts are read once.  Each leaves its pairs of ids, from which Spark counts the
+documents of every pair; the counts then go back over the pairs of each document.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-from bisect import bisect_left, bisect_right
-from collections import Counter
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tidewater.llm.packing import byte_letters
-from tidewater.llm.texts import with_text_result
 from tidewater.sources.stored import stored
 
 #: Ids and byte lengths of a text's tokens; None if they don't spell the text.
-Split = Callable[[str], tuple[list[int], list[int]] | None]
+Split = Callable[[str], tuple[np.ndarray, np.ndarray] | None]
 
-#: Pair counts that a task holds at once, and characters of remembered words.
+#: Pair counts that go to every task at once.
 PIECE = 4_000_000
-REMEMBERED = 20_000_000
+#: Characters from which a text is long.
+LONG = 200_000
+#: Ends of the shorter list that are sought together.
+STRIDE = 256
 
-#: Between two words: one space with no other white space beside it.
-GAP = re.compile(r"(?<=\S) (?=\S)")
+LINKS = "array<struct<a int, b int, times int>>"
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 
-RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
+def ranks(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """For each value of ``short``, the index of the first one in ``long`` that isn't smaller.
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """The indices in ``a`` and in ``b`` of every value that both have.
-
-    Both are in ascending order.  Each value of the shorter list is sought from
-    where the last one was found, in steps that double, then between the last
-    two steps by halving.
+    Both are in ascending order, and the last of ``long`` is the largest value.
+    A stretch of values is sought from where the one before ended: in steps that
+    double until they reach past it, then by halving between the last two.
     """
-    if len(a) > len(b):
-        return [(i, j) for j, i in common_ends(b, a)]
-    found, at, size = [], 0, len(b)
-    for i, end in enumerate(a):
-        step = 1
-        while at + step < size and b[at + step] < end:
+    found, at = np.empty(len(short), np.int64), 0
+    for start in range(0, len(short), STRIDE):
+        values = short[start:start + STRIDE]
+        step = len(values)
+        while at + step < len(long) and long[at + step] < values[-1]:
             step *= 2
-        at = bisect_left(b, end, at + step // 2, min(at + step + 1, size))
-        if at == size:
-            break
-        if b[at] == end:
-            found.append((i, at))
+        found[start:start + STRIDE] = at + np.searchsorted(long[at:at + step + 1], values)
+        at = found[min(start + STRIDE, len(short)) - 1]
     return found
 
 
 @dataclass(slots=True)
 class Aligned:
-    """The alignment of one text: its groups written out, and its linked ids."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: list[tuple[int, int]]
-
-
-def align(a: tuple[list[int], list[int]], b: tuple[list[int], list[int]]) -> Aligned:
-    """Aligns two lists of ids with their byte lengths, which have equal sums."""
-    (ids_a, sizes_a), (ids_b, sizes_b) = a, b
-    ends_a, ends_b = list(accumulate(sizes_a)), list(accumulate(sizes_b))
-    groups, links, from_a, from_b = [], [], 0, 0
-    for i, j in common_ends(ends_a, ends_b):
-        groups.append(f"{','.join(map(str, ids_a[from_a:i + 1]))}|{','.join(map(str, ids_b[from_b:j + 1]))}")
-        for k in range(from_a, i + 1):
-            first = bisect_right(ends_b, ends_a[k] - sizes_a[k], from_b, j + 1)
-            last = bisect_left(ends_b, ends_a[k], first, j + 1)
-            links += [(ids_a[k], other) for other in ids_b[first:last + 1]]
-        from_a, from_b = i + 1, j + 1
-    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), links)
-
-
-class Words(dict):
-    """The alignment of a word with the space before it, or None without one."""
-
-    def __init__(self, a: Split, b: Split, finish: Callable[[Aligned], object] = lambda aligned: aligned):
-        super().__init__()
-        self.a, self.b, self.finish, self.held = a, b, finish, 0
-
-    def align(self, word: str) -> object | None:
-        a, b = self.a(word), self.b(word)
-        return None if a is None or b is None else self.finish(align(a, b))
-
-    def __missing__(self, word: str) -> object | None:
-        found = self.align(word)
-        if len(word) <= 100:
-            self.held += len(word) + 50
-            if self.held > REMEMBERED:
-                self.clear()
-                self.held = 0
-            self[word] = found
-        return found
-
-    def of(self, text: str) -> list:
-        """The alignments of ``text`` in pieces; none if a tokenizer alters it."""
-        if not text:
-            return []
-        found = [self[word] for word in GAP.split(text)]
-        if None in found:  # one word may not be spelled out where the whole text is
-            found = [self.align(text)]
-        return [] if None in found else found
+    """Linked tokens of A and B by index, and the group that each token is in."""
+
+    linked_a: np.ndarray
+    linked_b: np.ndarray
+    group_a: np.ndarray
+    group_b: np.ndarray
+
+
+def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Aligned:
+    """Aligns tokens with these byte lengths, whose sums are equal."""
+    if len(sizes_a) > len(sizes_b):
+        other = align(sizes_b, sizes_a)
+        return Aligned(other.linked_b, other.linked_a, other.group_b, other.group_a)
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    last = ranks(ends_a, ends_b)  # the last token of B that each token of A overlaps
+    common = ends_b[last] == ends_a
+    first = np.append(0, (last + common)[:-1])
+    times = last - first + 1
+    starts = np.cumsum(times) - times
+    linked_b = np.arange(times.sum()) + np.repeat(first - starts, times)
+    ends = np.zeros(len(ends_b), np.int64)
+    ends[last[common]] = 1
+    return Aligned(np.repeat(np.arange(len(ends_a)), times), linked_b, np.cumsum(common) - common, np.cumsum(ends) - ends)
+
+
+class Writer:
+    """Writes groups as ``a1,a2|b1;a3|b2,b3``, from texts of ids with their mark."""
+
+    def __init__(self, ids: int = 1 << 16):
+        self.ids = ids
+        self.texts = np.array([f"{i}{mark}" for mark in ",|;" for i in range(ids)], object)
+
+    def write(self, a: np.ndarray, b: np.ndarray, aligned: Aligned) -> str:
+        """Every token moves behind those of the other side that come before its group ends."""
+        group_a, group_b = aligned.group_a, aligned.group_b
+        top = max(int(a.max()), int(b.max()))
+        if top >= self.ids:
+            self.__init__(top + 1)
+        marked = np.empty(len(a) + len(b), np.int64)
+        marked[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + self.ids * np.append(group_a[1:] != group_a[:-1], True)
+        marked[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = b + 2 * self.ids * np.append(group_b[1:] != group_b[:-1], True)
+        return "".join(self.texts[marked].tolist())[:-1]
 
 
 def byte_level_split(definition: str) -> Split:
-    """Tokens of a space and the text by a byte-level tokenizer, from its JSON definition."""
-    from tokenizers import Tokenizer
+    """Tokens of a space and the text by a byte-level tokenizer, from its JSON definition.
 
-    tokenizer, letters = Tokenizer.from_str(definition), {letter: byte for byte, letter in byte_letters().items()}
-    tokenizer.encode_special_tokens = True
-    spelled = {i: bytes(map(letters.get, token)) for token, i in tokenizer.get_vocab().items() if all(c in letters for c in token)}
+    Its ids must follow the order in which it merges.  Special tokens are plain text.
+    """
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
 
-    def split(text: str) -> tuple[list[int], list[int]] | None:
-        ids = tokenizer.encode(" " + text, add_special_tokens=False).ids
-        tokens = [spelled.get(i, b"") for i in ids]
-        return (ids, [*map(len, tokens)]) if b"".join(tokens) == b" " + text.encode() else None
+    thorough = Tokenizer.from_str(definition)
+    thorough.encode_special_tokens = True
+    model = json.loads(definition)["model"]
+    letters = {letter: byte for byte, letter in byte_letters().items()}
+    spelled = {bytes(map(letters.get, token)): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the vocabulary don't follow its merges")
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    encoding = Encoding("byte-level", pat_str=words, mergeable_ranks=spelled, special_tokens={})
+    sizes = np.zeros(max(spelled.values()) + 1, np.int64)
+    sizes[list(spelled.values())] = [*map(len, spelled)]
+
+    def split(text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        # The faster encoder runs out of stack on very long white space.
+        found = encoding.encode_ordinary(" " + text) if len(text) < LONG else thorough.encode(" " + text, add_special_tokens=False).ids
+        ids = np.array(found, np.int64)
+        return (ids, sizes[ids]) if sizes[ids].sum() == len(text.encode()) + 1 else None
 
     return split
 
@@ -144,72 +141,90 @@ def piece_split(model: bytes) -> Split:
     processor = SentencePieceProcessor(model_proto=model)
     spelled = [bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace("▁", " ").encode()
                for i in range(processor.get_piece_size()) for piece in [processor.id_to_piece(i)]]
+    sizes = np.array([*map(len, spelled)])
 
-    def split(text: str) -> tuple[list[int], list[int]] | None:
-        ids = processor.encode(text)
-        tokens = [spelled[i] for i in ids]
-        return (ids, [*map(len, tokens)]) if b"".join(tokens) == b" " + text.encode() else None
+    def split(text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        found = processor.encode(text)
+        if b"".join(map(spelled.__getitem__, found)) != b" " + text.encode():
+            return None
+        ids = np.array(found, np.int64)
+        return ids, sizes[ids]
 
     return split
 
 
-def pair_counts(docs: DataFrame, splits: Callable[[], tuple[Split, Split]], text: str = "text") -> DataFrame:
-    """``a, b, docs, best``: documents that link the ids ``a`` and ``b``.
-
-    ``best`` marks the pairs with the highest count of their ``a``, ties included.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = Words(*splits(), finish=lambda aligned: frozenset(aligned.links)), Counter()
-
-        def counted() -> pa.RecordBatch:
-            a, b = zip(*seen) if seen else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (a, b, list(seen.values()))], names=["a", "b", "docs"])
+def _pairs(docs: DataFrame, splits: Callable[[], tuple[Split, Split]], text: str) -> DataFrame:
+    """The other columns of ``docs`` as ``row``, the numbers of each text, and its linked pairs of ids."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(None).alias("none")])
+    rows = docs.select(F.col(text).alias("text"), others.alias("row"))
+    schema = T.StructType([rows.schema["row"], *[T.StructField(n, T.LongType()) for n in NUMBERS],
+                           T.StructField("groups_sha256", T.StringType()), T.StructField("links", T._parse_datatype_string(LINKS))])
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (split_a, split_b), writer = splits(), Writer()
         for batch in batches:
+            numbers, digests, keys, times = [], [], [], []
             for text_ in batch.column(0).to_pylist():
-                seen.update(set().union(*words.of(text_ or "")))
-                if len(seen) > PIECE // 4:
-                    yield counted()
-                    seen.clear()
-        yield counted()
+                a, b = (split_a(text_), split_b(text_)) if text_ else (None, None)
+                if a is None or b is None:
+                    numbers.append((0, 0, 0, 0))
+                    digests.append("")
+                    keys.append(np.empty(0, np.int64))
+                    times.append(np.empty(0, np.int64))
+                    continue
+                aligned = align(a[1], b[1])
+                pairs, n = np.unique(a[0][aligned.linked_a] << 32 | b[0][aligned.linked_b], return_counts=True)
+                numbers.append((len(a[0]), len(b[0]), int(aligned.group_a[-1]) + 1, len(aligned.linked_a)))
+                digests.append(hashlib.sha256(writer.write(a[0], b[0], aligned).encode()).hexdigest())
+                keys.append(pairs)
+                times.append(n)
+            ends = np.cumsum([0, *map(len, keys)])
+            pairs = np.concatenate([np.empty(0, np.int64), *keys])
+            links = pa.StructArray.from_arrays(
+                [pa.array(c.astype(np.int32)) for c in (pairs >> 32, pairs & 0xFFFFFFFF, np.concatenate([np.empty(0, np.int64), *times]))], names=["a", "b", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), *[pa.array(c, pa.int64()) for c in (zip(*numbers) if numbers else [()] * 4)], pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), links)], names=schema.names)
+
+    return rows.mapInArrow(measure, schema)
+
+
+def pair_counts(pairs: DataFrame) -> DataFrame:
+    """``a, b, docs, best``: how many documents link the ids ``a`` and ``b``.
 
-    pairs = docs.select(text).mapInArrow(count, "a long, b long, docs long").groupBy("a", "b").agg(F.sum("docs").alias("docs"))
-    return pairs.withColumn("best", F.col("docs") == F.max("docs").over(Window.partitionBy("a")))
+    ``best`` marks the pairs with the highest count of their ``a``, ties included.
+    """
+    counts = pairs.select(F.inline("links")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("docs"))
+    return counts.withColumn("best", F.col("docs") == F.max("docs").over(Window.partitionBy("a")))
 
 
-def _measured(docs: DataFrame, text: str, into: str, splits: Callable[[], tuple[Split, Split]], counts: DataFrame) -> DataFrame:
-    """``docs`` with ``into``, where only the pairs in ``counts`` add to ``n_best`` and ``count_sum``."""
+def _weighed(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pairs`` with what the links found in ``counts`` add to ``n_best`` and ``count_sum``."""
     table = counts.toPandas().sort_values(["a", "b"])
-    held = docs.sparkSession.sparkContext.broadcast(
-        (np.array(table.a, np.int64) << 32 | np.array(table.b, np.int64), np.array(table.docs, np.int64), np.array(table.best, bool)))
-
-    def prepare() -> Callable[[str], tuple]:
-        keys, docs_, best = held.value
-        keys = np.append(keys, np.iinfo(np.int64).max)  # no link, but beyond all of them
-
-        def finish(aligned: Aligned) -> tuple[tuple[int, ...], str]:
-            links = np.array([a << 32 | b for a, b in aligned.links], np.int64)
-            at = np.searchsorted(keys, links)
-            at = at[keys[at] == links]
-            return (aligned.n_a, aligned.n_b, aligned.n_groups, len(links), int(best[at].sum()), int(docs_[at].sum())), aligned.groups
+    keys = np.append(table.a.to_numpy(np.int64) << 32 | table.b.to_numpy(np.int64), np.iinfo(np.int64).max)
+    held = pairs.sparkSession.sparkContext.broadcast((keys, np.append(table.docs.to_numpy(np.int64), 0), np.append(table.best.to_numpy(bool), False)))
+    names = pairs.columns
+    types = [to_arrow_type(f.dataType) for f in pairs.schema]
 
-        words = Words(*splits(), finish=finish)
-
-        def measure(text_: str) -> tuple:
-            found = words.of(text_)
-            if not found:
-                return 0, 0, 0, 0, 0, 0, ""
-            numbers, groups = zip(*found)
-            return (*map(sum, zip(*numbers)), hashlib.sha256(";".join(groups).encode()).hexdigest())
-
-        return measure
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs, best = held.value
+        for batch in batches:
+            columns = dict(zip(names, batch.columns))
+            links = columns["links"]
+            a, b, times = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in links.flatten().flatten())
+            at = np.searchsorted(keys, a << 32 | b)
+            known = times * (keys[at] == (a << 32 | b))
+            ends = np.append(0, np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False)))
+            for name, weight in (("n_best", best[at]), ("count_sum", docs[at])):
+                total = np.append(0, np.cumsum(known * weight))
+                columns[name] = pa.array(columns[name].to_numpy(zero_copy_only=False) + total[ends[1:]] - total[ends[:-1]])
+            yield pa.RecordBatch.from_arrays([columns[n].cast(t) if n in ("n_best", "count_sum") else columns[n] for n, t in zip(names, types)], names=names)
 
-    return with_text_result(docs, text, into, RESULT, prepare)
+    return pairs.mapInArrow(weigh, pairs.schema)
 
 
 def align_tokenizers(docs: DataFrame, splits: Callable[[], tuple[Split, Split]], text: str = "text", into: str = "alignment") -> DataFrame:
-    """``docs`` plus a struct ``into`` that aligns tokenizers A and B over each text.
+    """The columns of ``docs`` but ``text``, and a struct ``into`` that aligns tokenizers A and B over it.
 
     * ``n_a, n_b`` tokens, ``n_groups`` groups between common ends, ``n_links``
       pairs of tokens that share bytes
@@ -218,19 +233,16 @@ def align_tokenizers(docs: DataFrame, splits: Callable[[], tuple[Split, Split]],
       documents, ties included; ``count_sum`` the links' document counts summed
 
     ``splits`` gives both tokenizers and runs once per task.  The counts reach
-    every task; a table of more than ``PIECE`` pairs does so in pieces, each in a
-    pass of its own over the texts.  A text that is null
-    or empty, or that a tokenizer doesn't spell out byte by byte, has no tokens:
-    zeros and an empty string.  Repeated rows each count as a document.
+    every task; a table of more than ``PIECE`` pairs does so in pieces.  A text
+    that is null or empty, or that a tokenizer doesn't spell out byte by byte,
+    has no tokens: zeros and an empty string.  Repeated rows each count as a
+    document.
     """
-
-    counts = stored(pair_counts(docs, splits, text), "token-pairs")
+    pairs = stored(_pairs(docs.drop(into) if into != text else docs, splits, text), "token-pairs")
+    counts = stored(pair_counts(pairs), "token-pair-counts")
+    weighed = pairs.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     pieces = max(1, -(-counts.count() // PIECE))
-    parts: list[str] = []
-    measured = docs.drop(into)
     for piece in range(pieces):
-        parts.append(next(name for i in range(len(measured.columns) + 1) if (name := f"_part{i}") not in map(str.lower, measured.columns)))
-        measured = _measured(measured, text, parts[-1], splits, counts.filter(F.pmod(F.xxhash64("a", "b"), F.lit(pieces)) == piece))
-    summed = [sum(F.col(part)[c] for part in parts).alias(c) for c in ("n_best", "count_sum")]
-    rest = [F.col(parts[0])[c].alias(c) for c in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")]
-    return measured.withColumn(into, F.struct(*rest[:4], *summed, rest[4])).drop(*parts)
+        weighed = _weighed(weighed, counts.filter(F.pmod(F.xxhash64("a", "b"), F.lit(pieces)) == piece))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text, into)]
+    return weighed.select(*others, F.struct(*NUMBERS, "n_best", "count_sum", "groups_sha256").alias(into))
