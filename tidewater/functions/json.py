@@ -36,22 +36,40 @@ def with_parsed(df, text: str, into: str = "_v"):
 
     The optimizer copies a projected expression into every later one that uses
     it, and would parse a line again for each field.  It never copies the
-    output of a generator.
+    output of a generator.  Of a repeated key the last value counts, which Spark
+    allows by a setting of the session.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(into))
 
 
 def numbers_as_text(text: Column) -> Column:
-    """JSON text with the numbers of its objects put in quotes.
+    """JSON text with its numbers put in quotes, for :func:`texts_as_written`.
 
     Reading a number through any numeric type loses how it was written (12.50,
     long fractions).  Strings are matched whole, so that nothing inside one is
-    taken for a number; the control character that marks the quotes can't occur
-    in valid JSON.
+    taken for a number.  The control character that marks the quotes can't occur
+    in valid JSON; one stays in front of each number.
     """
     string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-    marked = F.regexp_replace(text, rf"({string}\s*:\s*)(-?[0-9][0-9.eE+-]*)|({string})", "$1\u0001$2\u0001$3")
-    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+    marked = F.regexp_replace(text, rf"({string})|(-?[0-9][0-9.eE+-]*)", "$1\u0001$2\u0002")
+    marked = F.replace(marked, F.lit("\u0001\u0002"), F.lit(""))
+    return F.replace(F.replace(marked, F.lit("\u0001"), F.lit('"\u0001')), F.lit("\u0002"), F.lit('"'))
+
+
+def texts_as_written(text: Column, schema: str) -> Column:
+    """JSON text read into ``schema``, where strings may stand for any value.
+
+    Numbers come out as written, also those inside objects and arrays, which
+    come out as JSON.  Apply :func:`as_written` to every text taken from it.
+    """
+    return F.from_json(numbers_as_text(text), schema, {"allowUnquotedControlChars": "true"})
+
+
+def as_written(value: Column) -> Column:
+    """A text of :func:`texts_as_written` without the marks of its numbers."""
+    inside = F.regexp_replace(value, r'"\\u0001(-?[0-9][0-9.eE+-]*)"', "$1")
+    return F.when(F.startswith(value, F.lit("\u0001")), F.substring(value, 2, 2**31 - 1)).otherwise(inside)
 
 
 def looks_like_object(text: Column) -> Column:

@@ -170,30 +170,31 @@ def dimension_specs_ok(rules: DataFrame) -> DataFrame:
     return dimension_table_specs(rules).filter(F.col("error").isNull()).drop("error")
 
 
-def dimension_cells(db_changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Routed dimension changes as one row per present column.
+def dimension_changes(db_changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Routed dimension changes: ``seq, arrival_ts, sink_table, pk, cells``.
 
-    Columns: ``seq, sink_table, pk, column_name, value`` where ``value`` is the
-    text of the value as written in the line (strings as they are, numbers as
-    written, booleans ``true``/``false``; null for an explicit JSON null).
-    Changes whose key is missing or null are left out (see
-    :func:`dimension_rejects`).
+    ``cells`` maps each kept column to the text of its value as written in the
+    line (strings as they are, numbers as written, booleans ``true``/``false``;
+    null for an explicit JSON null).  Changes whose key is missing or null are
+    left out (see :func:`dimension_rejects`).
     """
     routed = route(valid_changes(db_changes), rules).filter(F.col("kind") == F.lit("dimension"))
     pk_name = F.regexp_replace(F.col("sink_pk"), r"^\s+|\s+$", "")
     pk_name = F.when(pk_name.isNull() | (pk_name == F.lit("")), F.lit("id")).otherwise(pk_name)
-    # Value text comes from a string-typed parse with numbers put in quotes, so
-    # that they stay as written; the variant map gives the kept key set.
-    texts = F.from_json(J.numbers_as_text(F.col("value")), "struct<data:map<string,string>>")["data"]
+    # Value text comes from a parse that leaves numbers as written; the variant
+    # map gives the kept key set.
+    texts = J.texts_as_written(F.col("value"), "struct<data:map<string,string>>")["data"]
     kept_keys = F.map_keys(F.col("kept"))
-    cells = routed.select(
-        "seq",
-        "sink_table",
-        F.when(F.array_contains(kept_keys, pk_name), F.try_element_at(texts, pk_name)).alias("pk"),
-        F.map_filter(texts, lambda k, _: F.array_contains(kept_keys, k)).alias("cells"),
-    )
-    cells = cells.filter(F.col("pk").isNotNull())
-    return cells.select("seq", "sink_table", "pk", F.explode("cells").alias("column_name", "value"))
+    cells = F.transform_values(F.map_filter(texts, lambda k, _: F.array_contains(kept_keys, k)), lambda _, v: J.as_written(v))
+    kept = routed.select("seq", "arrival_ts", "sink_table", pk_name.alias("_pk"), cells.alias("cells"))
+    return kept.select("seq", "arrival_ts", "sink_table", F.try_element_at("cells", "_pk").alias("pk"), "cells").filter(F.col("pk").isNotNull())
+
+
+def dimension_cells(db_changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Routed dimension changes as one row per column that they bring:
+    ``seq, sink_table, pk, column_name, value``."""
+    changes = dimension_changes(db_changes, rules)
+    return changes.select("seq", "sink_table", "pk", F.explode("cells").alias("column_name", "value"))
 
 
 def dimension_rejects(db_changes: DataFrame, rules: DataFrame) -> DataFrame:

@@ -41,13 +41,15 @@ LOG_FIELDS = {
 }
 
 
-def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = True) -> DataFrame:
+def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = True,
+                more: dict[str, Column] | None = None) -> DataFrame:
     """Parse raw log lines into one typed row per distinct ``seq``.
 
     Columns: ``seq, arrival_ts, reason`` (null when valid), device and page
     fields, ``ts`` (epoch ms), ``dt`` (its UTC date) and ``displays``.  With
     ``keep_value`` the raw line is kept too, for outputs that carry it.
     Streams pass ``dedupe=False`` and drop copies with a watermark instead.
+    ``more`` names further columns, read from the parsed line ``_v``.
 
     The line is parsed once; section fields and their JSON types are projected
     once each and every typed value is read from those columns.
@@ -90,6 +92,7 @@ def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = Tru
         J.k_integer(c("_code"), c("_code__k")).alias("error_code"),
         # Null unless displays is an array of objects.
         F.try_variant_get(v, "$.displays", DISPLAY_TYPE).alias("displays"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     ]
     typed = f.select(*cols).withColumn("dt", J.utc_date(F.col("ts")))
     if not dedupe:
@@ -99,9 +102,10 @@ def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = Tru
     return typed.dropDuplicates(["seq"])
 
 
-def valid_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = True) -> DataFrame:
+def valid_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = True,
+                  more: dict[str, Column] | None = None) -> DataFrame:
     """Records that pass validation (see :data:`REJECT_REASONS`)."""
-    return log_records(app_log, keep_value, dedupe).filter(F.col("reason").isNull()).drop("reason")
+    return log_records(app_log, keep_value, dedupe, more).filter(F.col("reason").isNull()).drop("reason")
 
 
 def log_rejects(app_log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.logs import is_visit_entry, repair_is_new, valid_records
+from tidewater.operators.logs import is_visit_entry, repair_is_new
 from tidewater.operators.sequence import with_neighbours
 
 # A device that shows no further page within this time after a visit entry
@@ -110,37 +110,43 @@ def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     return nb.filter(F.col("entry") & left).select("seq", "mid", "ts", "dt", "page_id")
 
 
+def funnel_moves(pages: DataFrame, steps: list[str] | None = None) -> DataFrame:
+    """What each minute of a device-day does to its place in the funnel.
+
+    Columns: ``mid, dt, minute, moves``.  ``moves[i]`` is the step that a device
+    is at after that minute if it was at step ``i`` before it (0: none yet).
+    Moves of successive minutes can be applied in turn, so no device's pages
+    come together anywhere, whatever share of all pages it sends.
+    """
+    steps = steps or FUNNEL_STEPS
+    step = F.coalesce(*[F.when(F.col("page_id") == F.lit(name), F.lit(k)) for k, name in enumerate(steps, start=1)])
+    seen = pages.select("mid", "dt", "ts", step.alias("step")).filter(F.col("step").isNotNull())
+    minutes = seen.groupBy("mid", "dt", F.floor(F.col("ts") / F.lit(60_000)).alias("minute")).agg(
+        F.array_sort(F.collect_set(F.struct("ts", "step"))).alias("pages"))
+    # Pages of one time count in the order of the steps.
+    moves = F.aggregate(
+        "pages", F.array(*map(F.lit, range(len(steps) + 1))),
+        lambda moves, page: F.transform(moves, lambda at: F.when(at == page["step"] - 1, page["step"]).otherwise(at)))
+    return minutes.select("mid", "dt", "minute", moves.alias("moves"))
+
+
+def funnel_reached(moves: DataFrame) -> DataFrame:
+    """The last step that each device-day reaches in order: ``mid, dt, step``."""
+    days = moves.groupBy("mid", "dt").agg(F.array_sort(F.collect_list(F.struct("minute", "moves"))).alias("day"))
+    return days.select("mid", "dt", F.aggregate("day", F.lit(0), lambda at, minute: F.get(minute["moves"], at)).alias("step"))
+
+
 def conversion_funnel(pages: DataFrame, steps: list[str] | None = None) -> DataFrame:
     """Device-days reaching each step of the funnel in order, with step rates.
 
     Step 1 is reached at the device-day's earliest page of the first kind;
-    step k at its earliest page of kind k at or after step k-1.  Each step is
-    an aggregate joined to the next step's pages on ``(mid, dt)``, so no
-    device-day's pages are gathered in one place.  Columns: ``dt, step_no,
-    page_id, devices, rate``; four rows per day with any step-1 device-day.
+    step k at its earliest page of kind k at or after step k-1.  Columns: ``dt,
+    step_no, page_id, devices, rate``; one row per step for each day with any
+    step-1 device-day.
     """
     steps = steps or FUNNEL_STEPS
-    p = pages.select("mid", "dt", "ts", "page_id").filter(F.col("page_id").isin(steps))
-    reached = (
-        p.filter(F.col("page_id") == F.lit(steps[0]))
-        .groupBy("mid", "dt")
-        .agg(F.min("ts").alias("t1"))
-    )
-    table = reached
-    prev = reached
-    for k, step in enumerate(steps[1:], start=2):
-        nxt = (
-            p.filter(F.col("page_id") == F.lit(step))
-            .join(prev.select("mid", "dt", F.col(f"t{k - 1}").alias("before")), ["mid", "dt"])
-            .filter(F.col("ts") >= F.col("before"))
-            .groupBy("mid", "dt")
-            .agg(F.min("ts").alias(f"t{k}"))
-        )
-        table = table.join(nxt, ["mid", "dt"], "left")
-        prev = nxt
-    per_day = table.groupBy("dt").agg(
-        *[F.count(f"t{k}").alias(f"d{k}") for k in range(1, len(steps) + 1)]
-    )
+    reached = funnel_reached(funnel_moves(pages, steps)).filter(F.col("step") > 0)
+    per_day = reached.groupBy("dt").agg(*[F.count_if(F.col("step") >= k).alias(f"d{k}") for k in range(1, len(steps) + 1)])
     rows = F.array(
         *[
             F.struct(
@@ -187,8 +193,3 @@ def approx_page_duration_quantiles(pages: DataFrame, accuracy: int = 10_000) ->
         F.col("q")[2].cast("bigint").alias("p99"),
     )
 
-
-def valid_with_pages(app_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid records and their page rows (page records without ``start``)."""
-    recs = valid_records(app_log)
-    return recs, recs.filter(F.col("has_page") & ~F.col("has_start"))

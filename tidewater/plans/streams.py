@@ -12,6 +12,7 @@ Sinks take those when the watermark passes them.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from tidewater.streaming import logs as SL
 from tidewater.streaming import metrics as SM
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
+from tidewater.streaming.live import Board, Sales, VisitorSummary
 from tidewater.streaming.runner import app_log_stream, db_changes_stream, finish, run_to_parquet, still_open, stream_home
 
 
@@ -47,11 +49,35 @@ def bounces_stream(spark: SparkSession, folder: str) -> DataFrame:
     return out.unionByName(_open(spark, "bounces", folder, "seq: long, ts: long, dt: date, page_id: string"))
 
 
+def _each_batch(lines: DataFrame, checkpoint: str, handle: Callable[[int, DataFrame], None]) -> None:
+    """Hands every micro-batch of ``lines`` with its number to ``handle`` until the input is drained."""
+    finish(lines.writeStream.option("checkpointLocation", checkpoint)
+           .foreachBatch(lambda batch, number: handle(number, batch)).trigger(availableNow=True).start())
+
+
 def visitor_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Page views, visits and stay of every window, the open ones included."""
-    out = _run(spark, "visitor_stats", folder, SV.visitor_stats_stream(app_log_stream(spark, folder)))
-    waiting = _open(spark, "visitor_stats", folder, "pv_ct: long, sv_ct: long, dur_sum: long")
-    return out.unionByName(SV.window_stats(waiting.fillna(0, ["dur_sum"])))
+    """The visitor summary with all its measures, up to date after every batch."""
+    home = stream_home(spark, "visitor_stats", folder)
+    summary = VisitorSummary(spark, f"{home}/summary")
+    _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint", summary.update)
+    return summary.current()
+
+
+def gmv_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders and sales, each order counted as last changed."""
+    home = stream_home(spark, "gmv", folder)
+    sales = Sales(spark, f"{home}/sales")
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint", sales.update)
+    return sales.current()
+
+
+def live_board(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's daily headline figures: traffic, visitors, bounces, orders, sales, conversion."""
+    home = stream_home(spark, "live_board", folder)
+    board = Board(spark, f"{home}/board")
+    _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint-lines", board.add_lines)
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint-changes", board.add_changes)
+    return board.current()
 
 
 def order_wide_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,19 +144,12 @@ def app_log_split_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Change routing as a stream; returns the published dimension cells."""
+    """Change routing as a stream; returns the cells of all dimension tables."""
     home = stream_home(spark, "change_routing", folder)
-    q = (
-        db_changes_stream(spark, folder).writeStream.option("checkpointLocation", f"{home}/checkpoint")
-        .foreachBatch(lambda df, bid: SC.route_batch(spark, df, bid, lambda: _t(spark, folder, "route_rules"), f"{home}/out"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    finish(q)
-    snap = SC.latest_snapshot(spark, f"{home}/out/dimensions")
-    if snap is None:
-        return spark.createDataFrame([], "sink_table string, pk string, column_name string, value string")
-    return snap.select("sink_table", "pk", "column_name", "value")
+    dimensions = SC.dimension_cells(spark, f"{home}/dimensions")
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint", lambda number, batch: SC.route_batch(
+        batch, number, lambda: _t(spark, folder, "route_rules"), f"{home}/out", dimensions))
+    return dimensions.read().select("sink_table", "pk", "column_name", "value")
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,8 @@
 Every micro-batch re-reads the rule table, so rule edits take effect on the
 next batch without a restart.  The batch is validated, routed and split:
 rejected lines go to a quarantine folder, unrouted changes to a report,
-facts to one topic folder per sink table, and dimension cells are merged into
-the dimension state table, whose new snapshot is published only when written
-completely.
+facts to one topic folder per sink table, and dimension cells into a table that
+a batch changes only where its own rows lie.
 """
 
 from __future__ import annotations
@@ -16,63 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes as C
+from tidewater.streaming.keyed import KeyedTable, newest
 
 
-def route_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rules: Callable[[], DataFrame], out: str) -> None:
+def dimension_cells(spark: SparkSession, path: str) -> KeyedTable:
+    """The newest value of every column of every dimension row, with its ``seq``.
+
+    The cells of one dimension row lie in one bucket.
+    """
+    keys = ["sink_table", "pk"]
+    return KeyedTable(spark, path, "seq long, sink_table string, pk string, column_name string, value string", keys, newest("seq", *keys, "column_name"))
+
+
+def route_batch(batch: DataFrame, batch_id: int, rules: Callable[[], DataFrame], out: str, dimensions: KeyedTable) -> None:
     """Handle one micro-batch of change lines (see the module docstring)."""
     batch = batch.persist()
     try:
         current_rules = rules()
         C.change_rejects(batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
         C.unrouted_changes(batch, current_rules).write.mode("overwrite").parquet(f"{out}/unrouted/batch={batch_id}")
-        routed = C.route(C.valid_changes(batch), current_rules)
-        C.fact_messages(routed).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/facts/batch={batch_id}")
-        cells = C.dimension_cells(batch, current_rules)
-        publish_dimension_cells(spark, cells, f"{out}/dimensions", batch_id)
+        facts = C.fact_messages(C.route(C.valid_changes(batch), current_rules)).select("topic", "value")
+        facts.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/facts/batch={batch_id}")
+        dimensions.write(batch_id, C.dimension_cells(batch, current_rules))
     finally:
         batch.unpersist()
 
 
-def publish_dimension_cells(spark: SparkSession, cells: DataFrame, root: str, batch_id: int) -> str:
-    """Merge new cells into the latest snapshot and publish it as a new version.
-
-    Snapshots live in ``root/v=<batch_id>``; a version is written completely
-    before its ``_PUBLISHED`` marker, and readers take the newest marked
-    version, so a stop mid-write leaves the previous snapshot in force and a
-    replay of the same batch rewrites the same version.
-    """
-    current = latest_snapshot(spark, root, before=batch_id)
-    merged = C.upsert_cells(current, cells)
-    path = f"{root}/v={batch_id:012d}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{path}/_PUBLISHED")
-    return path
-
-
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest published snapshot under ``root`` (older than ``before``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_PUBLISHED")):
-            v = int(name[2:])
-            if before is None or v < before:
-                versions.append(v)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={max(versions):012d}")
-
-
-def dimension_tables(spark: SparkSession, root: str, rules: DataFrame) -> dict[str, DataFrame]:
-    """Each dimension table of the latest snapshot, wide and all-string."""
-    snap = latest_snapshot(spark, root)
-    if snap is None:
-        return {}
-    specs = C.dimension_specs_ok(rules).collect()
-    return {s.sink_table: C.dimension_snapshot(snap, s.sink_table, list(s.columns), s.pk) for s in specs}
+def dimension_tables(cells: DataFrame, rules: DataFrame) -> dict[str, DataFrame]:
+    """Each dimension table by name, wide and all-string, from its cells."""
+    specs = C.dimension_specs_ok(rules).collect()  # no more than there are rules
+    return {s.sink_table: C.dimension_snapshot(cells, s.sink_table, list(s.columns), s.pk) for s in specs}

@@ -8,9 +8,6 @@
 * :func:`bounces_stream` keeps, per device, the visit entry still waiting for a
   next page, and emits it when the next page shows it bounced or when event
   time passes the timeout.
-* :func:`visitor_stats_stream` maintains page views, visits and stay per
-  window with a watermark, so finished windows are emitted once and dropped
-  from state.
 """
 
 from __future__ import annotations
@@ -24,7 +21,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions import json as J
 from tidewater.operators.logs import is_visit_entry, valid_records
-from tidewater.operators.summaries import window_bounds
 from tidewater.operators.visitors import BOUNCE_TIMEOUT_MS, is_uv_candidate
 
 
@@ -109,36 +105,3 @@ def bounces_stream(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, delay:
     return pages.groupBy("mid").applyInPandasWithState(
         _bounce_fn(timeout_ms), BOUNCE_OUT, BOUNCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-
-
-def visitor_stats_stream(lines: DataFrame, size: str = "10 seconds", delay: str = "3 days") -> DataFrame:
-    """Page views, visit entries and stay per window and ``vc, ch, ar, is_new``.
-
-    Copies of a line (same ``seq``) are dropped within the watermark; windows
-    are emitted when the watermark passes their end.  Unique visitors and
-    bounces need their own keyed state and come from
-    :func:`unique_visitors_stream` and :func:`bounces_stream`.
-    """
-    pages = (
-        page_stream(lines)
-        .withColumn("event_time", credible_time(F.col("ts")))
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-    agg = pages.groupBy(F.window("event_time", size), "vc", "ch", "ar", "is_new").agg(
-        F.count(F.lit(1)).alias("pv_ct"),
-        F.sum(is_visit_entry(F.col("last_page_id")).cast("int")).cast("bigint").alias("sv_ct"),
-        F.coalesce(F.sum("during_time"), F.lit(0).cast("bigint")).alias("dur_sum"),
-    )
-    return window_stats(agg)
-
-
-def window_stats(totals: DataFrame) -> DataFrame:
-    """The result columns, with the window's bounds in place of ``window``."""
-    return totals.select(
-        F.col("window.start").alias("stt"), F.col("window.end").alias("edt"),
-        "vc", "ch", "ar", "is_new", "pv_ct", "sv_ct", "dur_sum",
-    )
-
-
-__all__ = ["unique_visitors_stream", "bounces_stream", "visitor_stats_stream", "page_stream", "window_bounds"]
