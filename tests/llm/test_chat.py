@@ -14,7 +14,7 @@ def check(turns):
     conversations = {}
     for r in turns.collect():
         conversations.setdefault(r.conv_id, []).append(r)
-    got = {r.conv_id: r for r in C.read_back(C.prefix_examples(turns)).collect()}
+    got = {r.conv_id: r for r in C.read_back(C.with_context(C.prefix_examples(turns))).collect()}
     assert set(got) == set(conversations)
     for conv, rows in conversations.items():
         rows.sort(key=lambda r: (r.turn is not None, r.turn, r.role or "", r.text or ""))
@@ -40,9 +40,10 @@ def test_examples_and_odd_rows(spark):
             (2, None, None, None), (2, None, None, None), (3, 0, "assistant", "alone")]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, added string")
     examples = C.with_context(C.prefix_examples(turns)).orderBy("conv_id", "example").collect()
-    assert [(r.conv_id, r.context + r.added, r.added[r.loss_start:r.loss_start + r.loss_chars], r.context_chars) for r in examples] == [
-        (1, "<|user|>a<|end|><|assistant|>b<|end|>", "b", 0),
-        (1, "<|user|>a<|end|><|assistant|>b<|end|><|user|>c<|end|><|assistant|>dd<|end|>", "dd", len("<|user|>a<|end|><|assistant|>b<|end|>")),
-        (3, "<|assistant|>alone<|end|>", "alone", 0)]
+    first = "<|user|>a<|end|><|assistant|>b<|end|>"
+    second = first + "<|user|>c<|end|><|assistant|>dd<|end|>"
+    assert [(r.conv_id, r.text, r.loss_chars and r.text[r.loss_start:r.loss_start + r.loss_chars]) for r in examples] == [
+        (1, first, "b"), (1, second, "dd"), (1, second + "<|user|>e<|end|>", None), (2, "<||><|end|>" * 2, None), (3, "<|assistant|>alone<|end|>", "alone")]
+    assert {r.conv_id: r.formatted_chars for r in C.read_back(C.with_context(C.prefix_examples(turns))).collect()} == {1: len(first + second), 2: 0, 3: 25}
     check(turns)
-    assert C.read_back(C.prefix_examples(turns.limit(0))).count() == 0
+    assert C.read_back(C.with_context(C.prefix_examples(turns.limit(0)))).count() == 0

@@ -57,6 +57,16 @@ def test_every_document_keeps_its_share(spark):
         assert max(rates) - min(rates) < 0.35, rates
 
 
+def test_small_sources_are_rounded_by_chance(spark):
+    docs = spark.createDataFrame([(i, "ab"[i < 10], "w " * (1 + i % 5)) for i in range(50)], "doc_id long, source string, text string")
+    copies = Counter()
+    for seed in range(12):
+        copies.update({r.doc_id: r.copies for r in M.mix_sources(docs, seed=seed).collect() if r.doc_id >= 10})
+    assert len(copies) == 40 and len(set(copies.values())) > 3
+    rates = [sum(copies[i] for i in range(10, 50) if i % 5 == size) / 96 for size in range(5)]
+    assert max(rates) - min(rates) < 0.35, rates
+
+
 def test_documents_without_a_key_and_repeated_ones_are_mixed_one_by_one(spark):
     rows = [(None, "abc"[i % 3], "w " * (1 + i % 50)) for i in range(1500)] + [(7, "b", "x y z")] * 600
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")

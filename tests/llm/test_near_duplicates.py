@@ -79,3 +79,10 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [4, 6, None, None]
     assert N.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_a_key_stay(spark):
+    rows = [(5, "one two three"), (5, "something else entirely"), (1, "one two three"), (None, "one two three")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, row int")
+    kept = N.keep_one_of_each(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[1:], key=str)

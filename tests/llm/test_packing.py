@@ -67,3 +67,10 @@ def test_odd_rows(spark):
     assert sorted(map(str, (r[:4] for r in got))) == ["(1, 0, 1, 1)", "(2, 0, 1, 1)", "(2, 0, 1, 1)", "(None, 0, 3, 3)"]
     assert len({r.sequence_id for r in got}) == 1
     assert P.pack_documents(docs.limit(0), tokens).count() == 0
+
+
+def test_equal_rows_part(spark):
+    docs = spark.range(4000, numPartitions=4).select(F.lit(1).alias("doc_id"), F.lit("a b c d e f g h").alias("text"))
+    packed = P.pack_documents(docs, lambda: P.Tokens(lambda unit: [len(unit)]), group_chars=8000)
+    rows = [r["count"] for r in packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert len(rows) == 8 and max(rows) < 1000

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from tidewater.llm import secrets as S
@@ -75,3 +76,15 @@ def test_odd_rows(spark):
     assert clean.columns == docs.columns
     assert sorted(map(str, (r.text for r in clean.collect()))) == ["", "None", "é [secret]", "é [secret]"]
     assert S.redact_secrets(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_text_only():
+    """Lists of made-up checksums."""
+    rng = random.Random(4)
+    line = lambda: f"{rng.getrandbits(128):032x}  {'-'.join(rng.choices('abcdef0123', k=24))}/{rng.getrandbits(90):x}\n"
+    def seconds(n):
+        text = "".join(line() for _ in range(n))
+        began = time.perf_counter()
+        S.scan(text)
+        return time.perf_counter() - began
+    assert seconds(24_000) < 8 * seconds(6_000)

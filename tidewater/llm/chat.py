@@ -1,11 +1,9 @@
 """One training example for every assistant turn of a conversation.
 
 A turn is written as ``<|role|>text<|end|>``.  An example is everything up to and
-including one assistant turn, and only that turn's text is trained on.  Written
-out, the examples of a long conversation would repeat its beginning over and
-over, so an example's row holds just what it adds: the turns since the previous
-assistant turn and the reply.  The full text of an example is the added text of
-its conversation's rows up to its own, in order (``with_context``).
+including one assistant turn, and only that turn's text is trained on.
+``prefix_examples`` gives what each example adds to the one before, which is
+compact to keep; ``with_context`` writes the examples out.
 """
 
 from __future__ import annotations
@@ -58,33 +56,38 @@ def prefix_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
 
 
 def with_context(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """The examples with ``context``, all text before ``added``, written out.
+    """``conversation, example, text, loss_start, loss_chars``: the examples written out.
 
-    For conversations of ordinary length: the result grows with the square of
-    a conversation's turns.
+    ``text`` begins with the conversation's first turn, so the result grows with
+    the square of a conversation's turns.  What follows the last reply is one
+    more text, with nothing to train on (``loss_chars`` null).
     """
-    before = Window.partitionBy(conversation).orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    return examples.withColumn("context", F.array_join(F.collect_list("added").over(before), "")).filter("loss_chars IS NOT NULL")
+    before = Window.partitionBy(conversation).orderBy("example").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return examples.select(
+        conversation, "example", F.array_join(F.collect_list("added").over(before), "").alias("text"),
+        (F.col("context_chars") + F.col("loss_start")).alias("loss_start"), "loss_chars")
 
 
 def read_back(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """Digests of each conversation, read from its examples alone.
+    """Digests of each conversation, read from its written examples alone.
 
     ``n_turns`` and ``turns_sha256`` cover every turn (role, line break, text,
     line break); ``loss_chars`` and ``loss_sha256`` the trained texts, each
-    once; ``formatted_chars`` the examples written out with their context.
+    once; ``formatted_chars`` the length of all examples.
     """
-    trained = F.expr("substring(added, cast(loss_start + 1 as int), cast(loss_chars as int))")
-    reply = F.when(F.col("loss_chars").isNotNull(), unescaped(trained))
-    whole = F.when(F.col("loss_chars").isNotNull(), F.col("context_chars") + F.char_length("added"))
-    rows = examples.select(F.col(conversation).alias("conv"), whole.alias("whole"), F.struct("example", "added", reply.alias("reply")).alias("row"))
-    joined = rows.groupBy("conv").agg(F.array_sort(F.collect_list("row")).alias("rows"), F.coalesce(F.sum("whole"), F.lit(0)).alias("formatted_chars"))
-    text = F.array_join(F.transform("rows", lambda r: r["added"]), "")
-    turns = F.filter(F.split(text, r"<\|end\|>"), lambda t: t != "")
+    trained = F.expr("substring(text, cast(loss_start + 1 as int), cast(loss_chars as int))")
+    is_example = F.col("loss_chars").isNotNull()
+    rows = examples.select(
+        F.col(conversation).alias("conv"), "example", "text", F.when(is_example, unescaped(trained)).alias("reply"),
+        F.when(is_example, F.char_length("text")).alias("whole"))
+    joined = rows.groupBy("conv").agg(
+        F.max_by("text", "example").alias("text"), F.array_sort(F.collect_list(F.struct("example", "reply"))).alias("replies"),
+        F.coalesce(F.sum("whole"), F.lit(0)).alias("formatted_chars"))
+    turns = F.filter(F.split("text", r"<\|end\|>"), lambda t: t != "")
     spoken = F.array_join(F.transform(turns, lambda t: F.concat(
         unescaped(F.substring_index(F.substring(t, 3, 2**31 - 1), "|>", 1)), F.lit("\n"),
         unescaped(F.regexp_replace(t, r"(?s)^<\|.*?\|>", "")), F.lit("\n"))), "")
-    replies = F.array_join(F.transform("rows", lambda r: r["reply"]), "")
+    replies = F.array_join(F.transform("replies", lambda r: r["reply"]), "")
     return joined.select(
         F.col("conv").alias(conversation), F.size(turns).cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
         F.char_length(replies).cast("long").alias("loss_chars"), F.sha2(replies, 256).alias("loss_sha256"), "formatted_chars")

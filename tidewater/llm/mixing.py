@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.texts import free_name
 from tidewater.sources.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -133,7 +134,8 @@ def _mix_rows(docs: DataFrame, row: Column, key: str, source: str, text: str,
                     "documents", F.floor(rate).alias("whole"),
                     F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(0.0).alias("part")))
     undecided = (F.col("part") > 0) & (F.col("part") < 1)
-    last = undecided & (_chance(F.lit("last"), "chance") * F.col("documents") < BLOCK)
+    # A few documents, an eighth at most, are kept to come near the target with.
+    last = undecided & (_chance(F.lit("last"), "chance") * F.col("documents") < F.least(F.lit(BLOCK), F.col("documents") / 8))
     decided, held_back, open_rows = rows.filter(~undecided), rows.filter(last), rows.filter(undecided & ~last)
     per_block, left = BLOCK, targets.agg(F.max("documents")).first()[0] or 0
     while left > BLOCK:
@@ -163,7 +165,9 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
     The documents are stored with a number for each row, by which they meet
     their copies again: keys may be missing or repeated.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    taken = _mix_rows(numbered, F.col("_row"), key, source, text, **how).select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
-    times = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_time")
-    return numbered.join(taken, "_row").select(*docs.columns, times).drop("_time")
+    row, copies = free_name(docs, "row"), free_name(docs, "copies")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    taken = _mix_rows(numbered, F.col(row), key, source, text, **how).select(F.col("row").alias(row), F.col("copies").alias(copies))
+    time = free_name(docs, "time")
+    times = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int"))).alias(time)
+    return numbered.join(taken, row).select(*docs.columns, times).drop(time)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.runs import runs
-from tidewater.llm.texts import with_text_result
+from tidewater.llm.texts import free_name, with_text_result
 from tidewater.sources.stored import stored
 
 SHINGLE = 3
@@ -184,9 +184,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with
-    the smallest key.  Repeated rows of a key count as one document; documents
-    without a key are all kept."""
-    groups = near_duplicates(docs, key, text, shingle, radius)
-    extra = groups.filter(F.col(key) != F.col("component")).select(key).distinct()
-    each = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
-    return docs.join(extra, key, "left_anti").select(*docs.columns, each.alias("_each")).dropDuplicates([key, "_each"]).drop("_each")
+    the smallest key.  Rows are told apart by a number that they are stored with,
+    so texts that share a key don't go for each other's copies; documents without
+    a key are all kept."""
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    identity = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col(row).alias("row"))
+    groups = near_duplicates(numbered.select(identity.alias("id"), F.col(text).alias("text")), "id", "text", shingle, radius)
+    kept = groups.filter("id.missing OR id = component").select(F.col("id.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)

@@ -115,7 +115,8 @@ def pack_documents(docs: DataFrame, tokens: Callable[[], Tokens], key: str = "do
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.char_length("text") + 1)).first()[0] or 0
     groups = max(1, -(-total // group_chars))
-    dealt = docs.repartition(groups, F.xxhash64("key", F.substring("text", 1, 64)))
+    # Equal rows have to part as well: each goes by its place in the table.
+    dealt = docs.repartition(groups, F.xxhash64("key", F.monotonically_increasing_id()))
     mark = np.array([end], "<u4").tobytes()
     key_type = to_arrow_type(docs.schema["key"].dataType)
 

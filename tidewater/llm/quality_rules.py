@@ -22,6 +22,8 @@ from tidewater.llm.texts import SPACES, with_text_result
 
 NGRAM = 4
 BUCKETS = 1 << 16
+#: Rows in which a task passes on its counts.
+PARTS = 16
 WINDOW = 5
 #: Share of the held-out trusted documents that may score below the threshold.
 MISSED_SHARE = 0.005
@@ -93,13 +95,25 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
                     np.add.at(side, found, 1)
                 else:
                     side += np.bincount(found, minlength=BUCKETS)
-        seen = np.flatnonzero(counts.any(axis=0))
+        parts = counts.reshape(2, PARTS, -1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seen.astype(np.int32)), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
-            names=["bucket", "raw", "target"])
+            [pa.array(range(PARTS), pa.int32()), *[pa.array([part.tobytes() for part in side], pa.binary()) for side in parts]],
+            names=["part", "raw", "target"])
 
-    each = marked.mapInArrow(run, "bucket int, raw long, target long")
-    return each.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, *sides in zip(*(column.to_pylist() for column in batch.columns)):
+                total[part] = total.get(part, 0) + np.array([np.frombuffer(side, np.int64) for side in sides])
+        for part, counts in total.items():
+            seen = np.flatnonzero(counts.any(axis=0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((seen + part * counts.shape[1]).astype(np.int32)), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
+                names=["bucket", "raw", "target"])
+
+    # A task's counts travel as few rows, so that many tasks don't make many.
+    each = marked.mapInArrow(run, "part int, raw binary, target binary")
+    return each.repartition("part").mapInArrow(add, "bucket int, raw long, target long")
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray:

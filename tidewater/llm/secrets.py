@@ -15,8 +15,8 @@ from math import log2
 
 from pyspark.sql import DataFrame
 
-from tidewater.llm.spans import SPANS, ordered, replaced
-from tidewater.llm.texts import with_text_result
+from tidewater.llm.spans import SPANS, Covered, ordered, replaced
+from tidewater.llm.texts import free_name, with_text_result
 
 KINDS = ("assign", "access", "hex", "entropy")
 BASE_KINDS = KINDS[:3]
@@ -88,7 +88,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known = Covered(spans)
     for candidate in CANDIDATE.finditer(text):
         if ALLOWED.fullmatch(candidate[0]):
             continue
@@ -99,7 +99,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
                 if kind in ONE_CASE and WORD.fullmatch(run[0]):
                     continue
                 found += [(a + run.start(), b + run.start()) for a, b in random_stretches(run[0], least_bits)]
-        spans += [("entropy", a, b) for a, b in merged(found) if not any(s <= a and b <= e for _, s, e in known)]
+        spans += [("entropy", a, b) for a, b in merged(found) if not known.holds(a, b)]
     return ordered(spans, KINDS)
 
 
@@ -115,6 +115,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
     """``docs`` with every secret in ``text`` replaced by ``mark``; no row is
     dropped, and texts without secrets (null ones too) stay as they are."""
     columns = docs.columns
-    found = with_text_result(docs, text, "_clean", "found boolean, text string",
+    clean = free_name(docs, "clean")
+    found = with_text_result(docs, text, clean, "found boolean, text string",
                              lambda: lambda t: (bool(s := scan(t)), replaced(t, s, mark) if s else None))
-    return found.selectExpr(*(f"IF(_clean.found, _clean.text, `{c}`) AS `{c}`" if c == text else f"`{c}`" for c in columns))
+    return found.selectExpr(*(f"IF(`{clean}`.found, `{clean}`.text, `{c}`) AS `{c}`" if c == text else f"`{c}`" for c in columns))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,23 @@ def ordered(spans: list[tuple[str, int, int]], kinds: Sequence[str]) -> list[tup
     return sorted(spans, key=lambda s: (s[1], kinds.index(s[0]), s[2]))
 
 
+class Covered:
+    """What some spans cover, to ask about others without reading all of them."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        stretches = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in stretches]
+        self.reach = [0, *accumulate((end for _, end in stretches), max)]  # of the first spans, none at first
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether one span covers this stretch, which isn't empty, whole."""
+        return self.reach[bisect_right(self.starts, start)] >= end
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether a span overlaps this stretch."""
+        return self.reach[bisect_left(self.starts, end)] > start
+
+
 def replaced(text: str, spans: list[tuple[str, int, int]], mark: str) -> str:
     """``text`` with every stretch covered by spans replaced by one ``mark``."""
     out, at, covered = [], 0, -1

@@ -14,6 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 SPACES = " \t\n\v\f\r"
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_result(docs: DataFrame, text: str, into: str, fields: str,
                      prepare: Callable[[], Callable[[str], tuple]]) -> DataFrame:
     """``docs`` plus one struct column ``into`` computed from the column ``text``.
