@@ -9,20 +9,23 @@ stage never recomputes an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.jobs import packed
 from tidewater.llm.mixing import mixed_documents
 from tidewater.llm.near_duplicates import keep_one_of_each
 from tidewater.llm.quality_classifier import classify_quality
 from tidewater.llm.secrets import redact_secrets
+from tidewater.llm.texts import free_name
 from tidewater.sources.stored import stored
 from tidewater.sources.tables import read_table
 
 
 def reject_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out what the classifier takes for junk or toxic text."""
-    judged = classify_quality(docs, read_table(spark, folder, "labels"), into="_quality")
-    return judged.filter("_quality.kept").select(*docs.columns)
+    quality = free_name(docs, "quality")
+    judged = classify_quality(docs, read_table(spark, folder, "labels"), into=quality)
+    return judged.filter(F.col(quality)["kept"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

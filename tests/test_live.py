@@ -14,9 +14,11 @@ from tidewater.operators import logs as L
 from tidewater.operators import orders as O
 from tidewater.operators import summaries as S
 from tidewater.operators import visitors as V
-from tidewater.streaming import changes as SC
+from tidewater.operators.changes import valid_changes
+from tidewater.streaming.changes import ChangeRouting
 from tidewater.streaming.keyed import KeyedTable, newest, summed
-from tidewater.streaming.live import Board, Sales, VisitorSummary
+from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
+from tidewater.streaming.logs import SeenLines
 
 
 def rows(df):
@@ -68,6 +70,27 @@ def test_visitor_summary_equals_the_batch_job(spark, small_dir, scratch_dir, n):
     assert rows(summary.current()) == rows(S.visitor_stats(log))
 
 
+def test_bounces_of_late_lines_and_copies(spark, small_dir, scratch_dir):
+    log = spark.read.parquet(f"{small_dir}/app_log.parquet")
+    bounces, cut = Bounces(spark, f"{scratch_dir}/b"), list(parts(log, 3))
+    for batch, i in enumerate([1, 0, 2]):
+        bounces.update(batch, cut[i])
+    assert rows(bounces.current()) == rows(V.bounces(L.page_rows(log)))
+
+
+def test_seen_lines_are_kept_as_intervals(spark, scratch_dir):
+    rng, seen, known = random.Random(8), SeenLines(spark, f"{scratch_dir}/s"), set()
+    numbers = lambda found: {r.seq for r in found.collect()}
+    for batch in range(5):
+        start = rng.choice([0, 300, 999_900])
+        brought = {start + rng.randrange(400) for _ in range(rng.choice([3, 900]))}
+        lines = spark.createDataFrame([(n,) for n in [*brought, *brought]], "seq long")
+        assert numbers(seen.unseen(batch, lines)) == numbers(seen.unseen(batch, lines)) == brought - known
+        known |= brought
+    gaps = sum(n - 1 not in known or n % 1_000_000 == 0 for n in known)
+    assert seen.intervals.read().count() == gaps
+
+
 def test_sales_take_back_former_versions(spark, small_dir, scratch_dir):
     changes = spark.read.parquet(f"{small_dir}/db_changes.parquet")
     for name, order in (("in order", [0, 1, 2, 3]), ("late", [2, 0, 3, 1])):
@@ -92,18 +115,52 @@ def test_an_order_moves_and_goes(spark, scratch_dir):
         assert [(str(r.dt), r.orders, str(r.gmv)) for r in sales.current().collect()] == want
 
 
+def test_payments_find_their_orders_in_any_order(spark, small_dir, scratch_dir):
+    changes = spark.read.parquet(f"{small_dir}/db_changes.parquet")
+    paid, cut = PaidOrders(spark, f"{scratch_dir}/p"), list(parts(changes, 3))
+    for batch, i in enumerate([2, 0, 1]):
+        paid.update(batch, cut[i])
+    wide = O.payment_wide(O.payments(changes), O.order_wide(changes))
+    got = paid.current().persist()
+    assert rows(got.filter("payment_id IS NOT NULL").select(wide.columns)) == rows(wide)
+    orders = O.new_orders(valid_changes(changes))
+    paid_at = {(r.order_id, r.payment_time) for r in O.payments(changes).collect() if r.payment_time}
+    last = max(r.order_time for r in orders.collect() if r.order_time)
+    half_an_hour = dt.timedelta(minutes=30)
+    unpaid = {r.order_id for r in orders.collect() if r.order_time and r.order_time < last - half_an_hour
+              and not any(o == r.order_id and r.order_time <= t <= r.order_time + half_an_hour for o, t in paid_at)}
+    assert sorted(r.order_id for r in got.filter("payment_id IS NULL").collect()) == sorted(unpaid) and unpaid
+
+
 def test_dimension_tables_equal_the_batch_job(spark, small_dir, scratch_dir):
     changes, rules = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("db_changes", "route_rules"))
-    cells = SC.dimension_cells(spark, f"{scratch_dir}/d")
+    routing = ChangeRouting(spark, scratch_dir, lambda: rules)
     cut = list(parts(changes, 3))
     for batch, i in enumerate([1, 0, 2]):
-        SC.route_batch(cut[i], batch, lambda: rules, f"{scratch_dir}/out", cells)
-    assert rows(cells.read().drop("seq")) == rows(C.dimension_upsert(changes, rules))
-    facts = spark.read.option("basePath", f"{scratch_dir}/out/facts").parquet(f"{scratch_dir}/out/facts/batch=*")
+        routing.update(batch, cut[i])
+    assert rows(routing.cells().drop("seq")) == rows(C.dimension_upsert(changes, rules))
+    facts = spark.read.option("basePath", f"{scratch_dir}/facts").parquet(f"{scratch_dir}/facts/batch=*")
     assert set(facts.columns) == {"value", "topic", "batch"}  # a fact's data alone
-    tables = SC.dimension_tables(cells.read(), rules)
-    assert sum(t.count() for t in tables.values()) == cells.read().select("sink_table", "pk").distinct().join(
-        C.dimension_specs_ok(rules), "sink_table").count()
+    keys = routing.cells().select("sink_table", "pk").distinct().join(C.dimension_specs_ok(rules), "sink_table")
+    assert sum(t.count() for t in routing.tables().values()) == keys.count()
+
+
+def test_a_repeated_batch_goes_by_the_rules_it_first_saw(spark, scratch_dir):
+    def line(seq):
+        return spark.createDataFrame([(seq, dt.datetime(2026, 3, 2), json.dumps({"table": "t", "type": "insert", "data": {"id": seq}}))],
+                                     "seq long, arrival_ts timestamp, value string")
+
+    topic = ["A"]
+    table = lambda: spark.createDataFrame([("t", "insert", None, topic[0], None, None, None)], ", ".join(f"{c} string" for c in C.RULE_COLUMNS))
+    new = lambda: ChangeRouting(spark, scratch_dir, table)
+    went = lambda batch: [r.topic for r in spark.read.parquet(f"{scratch_dir}/facts/batch={batch}").collect()]
+    new().update(0, line(1))
+    topic[0] = "B"
+    restarted = new()
+    restarted.update(0, line(1))
+    assert went(0) == ["A"]
+    restarted.update(1, line(2))
+    assert went(1) == ["B"]
 
 
 def board_of(log, changes):

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import logs as L
 from tidewater.operators import orders as O
+from tidewater.operators import summaries as S
 from tidewater.operators import visitors as V
 from tidewater.operators.metrics import with_line_events
 from tidewater.plans import streams
-from tidewater.streaming import logs as SL
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
+from tidewater.streaming.logs import LogSplit
 from tidewater.streaming.metrics import metric_windows_stream
 from tidewater.streaming.runner import finish, run_to_parquet
 from tidewater.sources.tables import APP_LOG_SCHEMA, DB_CHANGES_SCHEMA, read_stream_path, read_stream_table
@@ -61,20 +62,20 @@ def test_unique_visitors_stream_across_restart(spark, small_dir, scratch_dir):
     assert {(r.mid, r.dt) for r in got.collect()} == want
 
 
+def _split(spark, inbox, scratch_dir):
+    """Run the log split until it has read what has arrived, as after a restart."""
+    split = LogSplit(spark, f"{scratch_dir}/split")
+    finish(read_stream_path(spark, inbox, APP_LOG_SCHEMA).writeStream.option("checkpointLocation", f"{scratch_dir}/split-ck")
+           .foreachBatch(lambda df, number: split.update(number, df)).trigger(availableNow=True).start())
+
+
 def test_split_stream_equals_batch(spark, small_dir, scratch_dir):
     inbox = f"{scratch_dir}/app_log"
     staged = _parts(spark, small_dir, scratch_dir, "app_log")
-    out = f"{scratch_dir}/split"
+    out = f"{scratch_dir}/split/out"
     for i, st in enumerate(staged):
         _arrive(st, inbox, i)
-        lines = read_stream_path(spark, inbox, APP_LOG_SCHEMA)
-        q = (
-            SL.record_stream(lines).writeStream.outputMode("append")
-            .option("checkpointLocation", f"{scratch_dir}/split-ck")
-            .foreachBatch(lambda df, bid: SL.write_split(df, bid, out))
-            .trigger(availableNow=True).start()
-        )
-        finish(q)
+        _split(spark, inbox, scratch_dir)
     cols = ["kind", "seq", "pos", "mid", "ts", "is_new", "page_id", "display_type", "item"]
     got = spark.read.option("basePath", out).parquet(f"{out}/kind=*/batch=*").select(*cols)
     want = L.app_log_split(spark.read.parquet(f"{small_dir}/app_log.parquet")).select(*cols)
@@ -83,13 +84,11 @@ def test_split_stream_equals_batch(spark, small_dir, scratch_dir):
 
 def test_split_stream_loses_no_line_that_comes_late(spark, mid_dir, scratch_dir):
     """The second and third of five parts arrive in swapped order."""
-    inbox, out = f"{scratch_dir}/app_log", f"{scratch_dir}/split"
+    inbox, out = f"{scratch_dir}/app_log", f"{scratch_dir}/split/out"
     staged = _parts(spark, mid_dir, scratch_dir, "app_log", n=5)
     for i in (0, 2, 1, 3, 4):
         _arrive(staged[i], inbox, i)
-        q = (SL.record_stream(read_stream_path(spark, inbox, APP_LOG_SCHEMA)).writeStream.option("checkpointLocation", f"{scratch_dir}/ck")
-             .foreachBatch(lambda df, bid: SL.write_split(df, bid, out)).trigger(availableNow=True).start())
-        finish(q)
+        _split(spark, inbox, scratch_dir)
     got = spark.read.option("basePath", out).parquet(f"{out}/kind=*/batch=*")
     want = L.app_log_split(spark.read.parquet(f"{mid_dir}/app_log.parquet"))
     columns = ["kind", "seq", "pos"]
@@ -109,22 +108,6 @@ def test_order_wide_stream_equals_batch(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_bounces_stream_emits_entries_only(spark, small_dir, scratch_dir):
-    inbox = f"{scratch_dir}/app_log"
-    staged = _parts(spark, small_dir, scratch_dir, "app_log", n=1)
-    _arrive(staged[0], inbox, 0)
-    stream = SV.bounces_stream(read_stream_path(spark, inbox, APP_LOG_SCHEMA))
-    finish(run_to_parquet(stream, f"{scratch_dir}/b", f"{scratch_dir}/b-ck"))
-    got = {r.seq for r in spark.read.parquet(f"{scratch_dir}/b").collect()}
-    pages = L.page_rows(spark.read.parquet(f"{small_dir}/app_log.parquet"))
-    entries = {r.seq for r in pages.filter(L.is_visit_entry(F.col("last_page_id"))).collect()}
-    batch = {r.seq for r in V.bounces(pages).collect()}
-    assert got <= entries
-    # Within one batch in event-time order, every bounce the batch rule finds
-    # is either emitted or still waiting for the watermark.
-    assert got <= batch
-
-
 def test_metric_windows_lose_nothing_to_clocks_months_off(spark, mid_dir, scratch_dir):
     """Five parts in order, then two lines that arrive much later and close every window."""
     inbox = f"{scratch_dir}/app_log.parquet"  # a table stored as a folder
@@ -150,11 +133,8 @@ def test_finished_runs_return_open_windows_and_waiting_entries(spark, small_dir)
     got = streams.metric_windows_watermarked(spark, small_dir).select("window_start", "metric_name", "metric_key", "cnt", "value_sum")
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
 
-    pages = SV.page_stream(log).withColumn("t", SV.credible_time(F.col("ts")))
-    want = pages.groupBy(F.window("t", "10 seconds")["start"], "vc", "ch", "ar", "is_new").agg(
-        F.count("*"), F.count_if(L.is_visit_entry(F.col("last_page_id"))), F.coalesce(F.sum("during_time"), F.lit(0)))
-    got = streams.visitor_stats_stream(spark, small_dir).drop("edt")
-    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+    got = streams.visitor_stats_stream(spark, small_dir)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, S.visitor_stats(log).collect())))
 
     want = V.bounces(L.page_rows(log)).select("seq", "mid", "ts", "dt", "page_id")
     got = streams.bounces_stream(spark, small_dir).select(want.columns)

@@ -100,23 +100,21 @@ def gmv(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_wide(db_changes: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFrame:
-    """Order lines joined to their order when the create times are within
-    ``bound_ms`` of each other (either way).
-
-    An equi-join on order id with the time bound as a join condition; each
-    line finds at most one order, so the output never exceeds the lines.
-    """
-    ch = valid_changes(db_changes)
-    orders = first_inserts(
-        ch, ["order_info"],
+def new_orders(changes: DataFrame) -> DataFrame:
+    """Orders as first inserted, by ``order_id``, from valid changes."""
+    return first_inserts(
+        changes, ["order_info"],
         order_time=d_time("create_time"),
         user_id=d_int("user_id"),
         province_id=d_int("province_id"),
         total_amount=d_money("total_amount"),
     ).withColumnRenamed("row_id", "order_id")
-    lines = first_inserts(
-        ch, ["order_detail"],
+
+
+def new_lines(changes: DataFrame) -> DataFrame:
+    """Order lines as first inserted, by ``detail_id``, from valid changes."""
+    return first_inserts(
+        changes, ["order_detail"],
         order_id=d_int("order_id"),
         sku_id=d_int("sku_id"),
         sku_name=d_text("sku_name"),
@@ -124,6 +122,22 @@ def order_wide(db_changes: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFram
         split_total_amount=d_money("split_total_amount"),
         detail_time=d_time("create_time"),
     ).withColumnRenamed("row_id", "detail_id")
+
+
+def order_wide(db_changes: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFrame:
+    """Order lines joined to their order when the create times are within
+    ``bound_ms`` of each other (either way)."""
+    ch = valid_changes(db_changes)
+    return lines_of_orders(new_lines(ch), new_orders(ch), bound_ms)
+
+
+def lines_of_orders(lines: DataFrame, orders: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFrame:
+    """:func:`order_wide` from its two sides.
+
+    An equi-join on order id with the time bound as a join condition; each
+    line finds at most one order, so the output never exceeds the lines.
+    """
+    lines, orders = lines.drop("source_table", "seq"), orders.drop("source_table", "seq")
     gap = F.abs(F.unix_millis("detail_time") - F.unix_millis("order_time"))
     joined = lines.join(orders, "order_id").filter(gap <= F.lit(bound_ms))
     return joined.select(
@@ -132,14 +146,18 @@ def order_wide(db_changes: DataFrame, bound_ms: int = LINE_BOUND_MS) -> DataFram
     )
 
 
-def payments(db_changes: DataFrame) -> DataFrame:
-    ch = valid_changes(db_changes)
+def new_payments(changes: DataFrame) -> DataFrame:
+    """Payments as first inserted, by ``payment_id``, from valid changes."""
     return first_inserts(
-        ch, ["payment_info"],
+        changes, ["payment_info"],
         order_id=d_int("order_id"),
         payment_type=d_text("payment_type"),
         payment_time=d_time("create_time"),
-    ).select(F.col("row_id").alias("payment_id"), "order_id", "payment_type", "payment_time")
+    ).withColumnRenamed("row_id", "payment_id")
+
+
+def payments(db_changes: DataFrame) -> DataFrame:
+    return new_payments(valid_changes(db_changes)).select("payment_id", "order_id", "payment_type", "payment_time")
 
 
 def payment_wide(pays: DataFrame, wide: DataFrame, bound_ms: int = PAYMENT_BOUND_MS) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.conform import conform_keyword_stats, conform_product_stats
+from tidewater.operators import baskets as B
 from tidewater.operators import changes as C
+from tidewater.operators import history as H
 from tidewater.operators import logs as L
 from tidewater.operators import metrics as M
 from tidewater.operators import orders as O
@@ -154,6 +156,10 @@ def dimension_upsert(spark, folder):
     return C.dimension_upsert(_t(spark, folder, "db_changes"), _t(spark, folder, "route_rules"))
 
 
+def dimension_history(spark, folder):
+    return H.dimension_history(_t(spark, folder, "db_changes"), _t(spark, folder, "route_rules"))
+
+
 def dimension_rejects(spark, folder):
     """Routed dimension changes left out of the upsert because their key is missing."""
     return C.dimension_rejects(_t(spark, folder, "db_changes"), _t(spark, folder, "route_rules"))
@@ -187,6 +193,18 @@ def order_reconcile(spark, folder):
     return O.order_reconcile(_t(spark, folder, "db_changes"))
 
 
+def order_status_flow(spark, folder):
+    return H.order_status_flow(_t(spark, folder, "db_changes"))
+
+
+def bought_together(spark, folder):
+    return B.bought_together(_t(spark, folder, "db_changes"))
+
+
+def sales_by_source(spark, folder):
+    return B.sales_by_source(_t(spark, folder, "app_log"), O.order_wide(_t(spark, folder, "db_changes")))
+
+
 def order_wide(spark, folder):
     return O.order_wide(_t(spark, folder, "db_changes"))
 

@@ -4,9 +4,8 @@ Each function starts its query with an available-now trigger, so it drains
 what is in ``folder`` and stops, then returns what the sink holds.  The
 checkpoint and outputs live under the session's checkpoint folder, keyed by
 job and source: running the job again resumes from its checkpoint and emits
-nothing twice.  Jobs that wait for a watermark also return what is still open,
-as it stands: windows with their totals so far, and last entries of devices.
-Sinks take those when the watermark passes them.
+nothing twice.  Metric windows wait for a watermark; those still open are
+returned as well, with their totals so far.
 """
 
 from __future__ import annotations
@@ -18,12 +17,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.queries import _t
-from tidewater.streaming import changes as SC
-from tidewater.streaming import logs as SL
 from tidewater.streaming import metrics as SM
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
-from tidewater.streaming.live import Board, Sales, VisitorSummary
+from tidewater.streaming.changes import ChangeRouting
+from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
+from tidewater.streaming.logs import LogSplit
 from tidewater.streaming.runner import app_log_stream, db_changes_stream, finish, run_to_parquet, still_open, stream_home
 
 
@@ -43,12 +42,6 @@ def daily_unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("mid", "dt", "seq")
 
 
-def bounces_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Visit entries after which the device left, or has sent no page since."""
-    out = _run(spark, "bounces", folder, SV.bounces_stream(app_log_stream(spark, folder)))
-    return out.unionByName(_open(spark, "bounces", folder, "seq: long, ts: long, dt: date, page_id: string"))
-
-
 def _each_batch(lines: DataFrame, checkpoint: str, handle: Callable[[int, DataFrame], None]) -> None:
     """Hands every micro-batch of ``lines`` with its number to ``handle`` until the input is drained."""
     finish(lines.writeStream.option("checkpointLocation", checkpoint)
@@ -63,6 +56,14 @@ def visitor_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return summary.current()
 
 
+def bounces_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit entries after which the device left, or has sent no page since."""
+    home = stream_home(spark, "bounces", folder)
+    bounces = Bounces(spark, f"{home}/bounces")
+    _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint", bounces.update)
+    return bounces.current()
+
+
 def gmv_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and sales, each order counted as last changed."""
     home = stream_home(spark, "gmv", folder)
@@ -71,6 +72,14 @@ def gmv_stream(spark: SparkSession, folder: str) -> DataFrame:
     return sales.current()
 
 
+def payment_wide_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments with the lines of their orders, and a row for each order left unpaid."""
+    home = stream_home(spark, "payment_wide", folder)
+    paid = PaidOrders(spark, f"{home}/paid")
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint", paid.update)
+    return paid.current()
+
+
 def live_board(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's daily headline figures: traffic, visitors, bounces, orders, sales, conversion."""
     home = stream_home(spark, "live_board", folder)
@@ -130,26 +139,17 @@ def app_log_split_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The log split as a stream: four outputs and a quarantine; returns the
     split rows of every output."""
     home = stream_home(spark, "app_log_split", folder)
-    lines = app_log_stream(spark, folder)
-    q1 = (
-        SL.record_stream(lines).writeStream.outputMode("append")
-        .option("checkpointLocation", f"{home}/checkpoint-split")
-        .foreachBatch(lambda df, bid: SL.write_split(df, bid, f"{home}/out"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    finish(q1)
-    finish(run_to_parquet(SL.rejects_stream(lines), f"{home}/rejects", f"{home}/checkpoint-rejects"))
-    return spark.read.option("basePath", f"{home}/out").parquet(f"{home}/out/kind=*/batch=*").drop("value", "batch")
+    split = LogSplit(spark, f"{home}/split")
+    _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint", split.update)
+    return spark.read.option("basePath", f"{split.path}/out").parquet(f"{split.path}/out/kind=*/batch=*").drop("value", "batch")
 
 
 def change_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Change routing as a stream; returns the cells of all dimension tables."""
     home = stream_home(spark, "change_routing", folder)
-    dimensions = SC.dimension_cells(spark, f"{home}/dimensions")
-    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint", lambda number, batch: SC.route_batch(
-        batch, number, lambda: _t(spark, folder, "route_rules"), f"{home}/out", dimensions))
-    return dimensions.read().select("sink_table", "pk", "column_name", "value")
+    routing = ChangeRouting(spark, f"{home}/routing", lambda: _t(spark, folder, "route_rules"))
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint", routing.update)
+    return routing.cells().select("sink_table", "pk", "column_name", "value")
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:

@@ -50,13 +50,11 @@ def finish(q: StreamingQuery) -> None:
 
 
 def still_open(spark: SparkSession, checkpoint: str, values: str) -> DataFrame:
-    """What a stopped query's aggregate or keyed state has not emitted yet.
+    """What a stopped query's aggregate has not emitted yet.
 
     One row per key, with the key's columns and the state's, which ``values``
     names and types in order (a DDL string).
     """
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    held = operators.filter(F.col("operatorName").isin("stateStoreSave", "applyInPandasWithState")).first()
+    held = spark.read.format("state-metadata").load(checkpoint).filter(F.col("operatorName") == "stateStoreSave").first()
     state = spark.read.format("statestore").option("operatorId", held.operatorId).load(checkpoint)
-    inner = "value.groupState" if held.operatorName == "applyInPandasWithState" else "value"
-    return state.select("key.*", F.col(inner).cast(f"struct<{values}>").alias("_v")).select("*", "_v.*").drop("_v")
+    return state.select("key.*", F.col("value").cast(f"struct<{values}>").alias("_v")).select("*", "_v.*").drop("_v")

@@ -5,23 +5,16 @@
   far off.  Its state holds one key per device-day and never expires, because
   a late page must still not emit a device-day twice; run it with the RocksDB
   state store on a cluster.
-* :func:`bounces_stream` keeps, per device, the visit entry still waiting for a
-  next page, and emits it when the next page shows it bounced or when event
-  time passes the timeout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions import json as J
-from tidewater.operators.logs import is_visit_entry, valid_records
-from tidewater.operators.visitors import BOUNCE_TIMEOUT_MS, is_uv_candidate
+from tidewater.operators.logs import valid_records
+from tidewater.operators.visitors import is_uv_candidate
 
 
 def credible_time(ms: Column, arrival_column: str = "arrival_ts") -> Column:
@@ -47,61 +40,3 @@ def unique_visitors_stream(lines: DataFrame, entry: str = "after_home") -> DataF
     """One row ``(mid, dt, seq)`` per device and UTC day among candidate pages."""
     cands = page_stream(lines).filter(is_uv_candidate(F.col("last_page_id"), entry))
     return cands.select("mid", "dt", "seq").dropDuplicates(["mid", "dt"])
-
-
-BOUNCE_OUT = "seq long, mid string, ts long, dt date, page_id string"
-BOUNCE_STATE = "seq long, ts long, dt date, page_id string"
-
-
-def _bounce_fn(timeout_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        mid = key[0]
-        out = []
-        pending = state.get if state.exists else None
-        if state.hasTimedOut:
-            if pending is not None:
-                out.append((pending[0], mid, pending[1], pending[2], pending[3]))
-            state.remove()
-            if out:
-                yield pd.DataFrame(out, columns=["seq", "mid", "ts", "dt", "page_id"])
-            return
-        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values(["ts", "seq"])
-        for r in rows.itertuples(index=False):
-            if pending is not None and (r.ts, r.seq) <= (pending[1], pending[0]):
-                # A copy of the waiting entry, or a page from before it: a late
-                # entry was followed by this one and so bounced.
-                if r.entry and r.seq != pending[0]:
-                    out.append((int(r.seq), mid, int(r.ts), r.dt, r.page_id))
-                continue
-            if pending is not None:
-                if r.ts - pending[1] > timeout_ms or r.entry:
-                    out.append((pending[0], mid, pending[1], pending[2], pending[3]))
-                pending = None
-            if r.entry:
-                pending = (int(r.seq), int(r.ts), r.dt, r.page_id)
-        if pending is not None:
-            state.update(pending)
-            state.setTimeoutTimestamp(pending[1] + timeout_ms)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "mid", "ts", "dt", "page_id"])
-
-    return step
-
-
-def bounces_stream(lines: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS, delay: str = "3 days") -> DataFrame:
-    """Bouncing visit entries, emitted once the next page or event time decides.
-
-    Per device, pages of one micro-batch are taken in ``(ts, seq)`` order; a
-    waiting entry bounces when the next page comes more than ``timeout_ms``
-    later or is itself an entry, or when the watermark passes its timeout.
-    """
-    pages = page_stream(lines).select(
-        "seq", "mid", "ts", "dt", "page_id",
-        is_visit_entry(F.col("last_page_id")).alias("entry"),
-        credible_time(F.col("ts")).alias("event_time"),
-    ).withWatermark("event_time", delay)
-    return pages.groupBy("mid").applyInPandasWithState(
-        _bounce_fn(timeout_ms), BOUNCE_OUT, BOUNCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
