@@ -17,7 +17,7 @@ def test_cells_come_by_growing_distance():
     assert N.visited_cells(a, b, np.ones(20, int), 3) == cells[:3]
 
 
-@pytest.mark.parametrize("share, least", [(N.VISITED_SHARE, 0.9), (1.0, 1.0)])
+@pytest.mark.parametrize("share, least", [(None, 0.9), (1.0, 1.0)])
 def test_recall(spark, large_dir, share, least):
     vectors = spark.read.parquet(os.path.join(large_dir, "embeddings.parquet"))
     rows = {r.vec_id: np.array(r.embedding, float) for r in vectors.collect() if r.embedding is not None}
@@ -36,6 +36,17 @@ def test_recall(spark, large_dir, share, least):
     assert len(got) == (ids % 20 == 0).sum() and hits >= least * 20 * len(got), hits / 20 / len(got)
 
 
+def test_clustered_vectors_need_few_visits():
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(200, 16))
+    sample = middles[rng.integers(0, 200, 8000)] + 0.05 * rng.normal(size=(8000, 16))
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    one, two = N.centroids(sample[:, :8]), N.centroids(sample[:, 8:])
+    assert N.share_for(N.RECALL, sample, one, two, 20) < 0.05
+    loose = rng.normal(size=(4000, 16))
+    assert N.share_for(N.RECALL, loose, N.centroids(loose[:, :8]), N.centroids(loose[:, 8:]), 20) > 0.1
+
+
 def test_ties_and_odd_rows(spark):
     same = [(i, [1.0, 2.0, 0.5]) for i in range(1, 60)]
     odd = [(100, None), (101, [0.0, 0.0, 0.0]), (102, [1.0, None, 1.0]), (103, [1.0, float("nan"), 1.0]), (104, [1.0, float("inf"), 0.0]), (105, [1.0])]

@@ -3,8 +3,9 @@
 Each vector is cut in two halves, and each half is assigned to the nearest of a
 few centroids of its own, so that K centroids per half make K x K cells.  A
 query visits cells in the order of the summed distance of its halves to the
-cell's two centroids, taken from a heap, until the visited cells hold a fixed
-share of all vectors; these are then ranked by their exact inner products.
+cell's two centroids, taken from a heap, until the visited cells hold as many
+vectors as a sample shows to be enough; these are then ranked by their exact
+inner products.
 
 Cells are dealt into blocks of bounded size, large cells over several of them.
 Queries stream past a block, so neither side is ever held whole.
@@ -26,10 +27,12 @@ NEAREST = 20
 CENTROIDS = 32
 #: Vectors that the centroids are fitted on at most, a fixed choice by hash.
 SAMPLE = 20_000
-#: Share of the indexed vectors in the cells that a query visits, and the least
-#: number of them.  Vectors without cluster structure need about this share for
-#: nine of ten true neighbours; clustered ones are found with much less.
-VISITED_SHARE = 0.6
+#: Share of true neighbours to be found.  How many vectors a query has to visit
+#: for that is measured on the sample: few where vectors form clusters, over half
+#: of them where they don't.
+RECALL = 0.94
+#: Sampled vectors that serve as queries for this, and the least number to visit.
+TRIALS = 256
 VISITED_LEAST = 2_000
 BLOCK = 16_384
 
@@ -78,6 +81,27 @@ def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enou
     return cells
 
 
+def share_for(recall: float, sample: np.ndarray, one: np.ndarray, two: np.ndarray, count: int) -> float:
+    """The share of vectors to visit so that ``recall`` of the nearest are among them.
+
+    Neighbours within a sample lie further away than those in the whole table,
+    so the share is rather too large than too small.
+    """
+    half = one.shape[1]
+    cell = nearest_centroid(sample[:, :half], one) * len(two) + nearest_centroid(sample[:, half:], two)
+    sizes = np.bincount(cell, minlength=len(one) * len(two))
+    needed = []
+    for i in np.linspace(0, len(sample) - 1, min(TRIALS, len(sample))).astype(int):
+        query = sample[i]
+        scores = sample @ query
+        scores[i] = -np.inf
+        visited = visited_cells(-(one @ query[:half]), -(two @ query[half:]), sizes, np.inf)
+        held = np.zeros(len(sizes))
+        held[visited] = np.cumsum(sizes[visited])
+        needed.append(held[cell[np.argsort(-scores, kind="stable")[:count]]])
+    return float(np.quantile(np.concatenate(needed), recall)) / len(sample)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
@@ -119,14 +143,16 @@ class Block:
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                    count: int = NEAREST, visited_share: float = VISITED_SHARE) -> DataFrame:
+                    count: int = NEAREST, visited_share: float | None = None) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` nearest of each query.
 
     Nearness is the largest inner product in double precision; ties go to the
     smaller key.  A query's own key is no candidate.  Vectors that are null,
     zero, not finite or of another length than most take no part, as queries
     or as candidates.  Repeated rows are separate candidates.  With fewer
-    candidates than ``count``, all are returned.
+    candidates than ``count``, all are returned.  ``visited_share`` is the share
+    of all vectors that a query is ranked against; by default it is measured, so
+    that about ``RECALL`` of the true neighbours are found.
     """
     spark = vectors.sparkSession
     item = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")).filter(usable(F.col("v")))
@@ -161,6 +187,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
             block, room = block + parts[-1], BLOCK
         else:
             room -= n
+    if visited_share is None:
+        visited_share = share_for(RECALL, sample, one, two, count)
     enough = max(visited_share * sizes.sum(), VISITED_LEAST)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
