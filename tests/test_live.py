@@ -18,7 +18,8 @@ from tidewater.operators.changes import valid_changes
 from tidewater.streaming.changes import ChangeRouting
 from tidewater.streaming.keyed import KeyedTable, newest, summed
 from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
-from tidewater.streaming.logs import SeenLines
+from tidewater.streaming.logs import LogArchive, SeenLines
+from tidewater.streaming.products import ProductSummary
 
 
 def rows(df):
@@ -91,6 +92,17 @@ def test_seen_lines_are_kept_as_intervals(spark, scratch_dir):
     assert seen.intervals.read().count() == gaps
 
 
+def test_archive_holds_every_line_once(spark, odd_dir, scratch_dir):
+    log = spark.read.parquet(f"{odd_dir}/app_log.parquet")
+    for batch, part in enumerate(parts(log, 3)):
+        archive = LogArchive(spark, scratch_dir)  # as after a restart
+        archive.update(batch, part)
+        archive.update(batch, part)
+    lines = log.dropDuplicates(["seq"]).select("value", F.to_date("arrival_ts").alias("dt"))
+    assert rows(spark.read.text(archive.days).select("value", "dt")) == rows(lines)
+    assert rows(spark.read.parquet(archive.topic).select("value")) == rows(lines.select("value"))
+
+
 def test_sales_take_back_former_versions(spark, small_dir, scratch_dir):
     changes = spark.read.parquet(f"{small_dir}/db_changes.parquet")
     for name, order in (("in order", [0, 1, 2, 3]), ("late", [2, 0, 3, 1])):
@@ -132,6 +144,16 @@ def test_payments_find_their_orders_in_any_order(spark, small_dir, scratch_dir):
     assert sorted(r.order_id for r in got.filter("payment_id IS NULL").collect()) == sorted(unpaid) and unpaid
 
 
+def test_product_summary_equals_the_batch_job(spark, small_dir, scratch_dir):
+    log, changes = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("app_log", "db_changes"))
+    summary, lines, updates = ProductSummary(spark, f"{scratch_dir}/s"), list(parts(log, 2)), list(parts(changes, 3))
+    for batch, part in enumerate(lines):
+        summary.add_lines(batch, part)
+    for batch, part in enumerate(updates):
+        summary.add_changes(batch, part)
+    assert rows(summary.current()) == rows(S.product_stats(log, changes))
+
+
 def test_dimension_tables_equal_the_batch_job(spark, small_dir, scratch_dir):
     changes, rules = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("db_changes", "route_rules"))
     routing = ChangeRouting(spark, scratch_dir, lambda: rules)

@@ -31,16 +31,18 @@ def parse(text: Column) -> Column:
     return F.when(alone, F.try_parse_json(text))
 
 
-def with_parsed(df, text: str, into: str = "_v"):
+def with_parsed(df, text: str, into: str = "_v", fixed: bool = True):
     """Add the parsed ``text`` as column ``into``, computed once per row.
 
-    The optimizer copies a projected expression into every later one that uses
-    it, and would parse a line again for each field.  It never copies the
-    output of a generator.  Of a repeated key the last value counts, which Spark
-    allows by a setting of the session.
+    The optimizer may copy a projected expression into every later one that uses
+    it, and would parse a line again for each field.  It never copies the output
+    of a generator, which costs a little more; ``fixed=False`` does without, for
+    plans in which the column stays whole.  Of a repeated key the last value
+    counts, which Spark allows by a setting of the session.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(into))
+    parsed = parse(F.col(text))
+    return df.select("*", (F.explode(F.array(parsed)) if fixed else parsed).alias(into))
 
 
 def numbers_as_text(text: Column) -> Column:

@@ -72,7 +72,7 @@ def with_line_events(lines: DataFrame) -> DataFrame:
     and the events are built from those columns.
     """
     c = F.col
-    parsed = J.with_parsed(lines, "value")
+    parsed = J.with_parsed(lines, "value", fixed=False)
     f = J.with_fields(parsed, "_v", METRIC_FIELDS, untyped=("_actions", "_displays"))
     f = f.select(
         "*",

@@ -103,24 +103,18 @@ def province_stats(wide: DataFrame, provinces: DataFrame, size_ms: int = WINDOW_
 PRODUCT_MEASURES = ["display_ct", "click_ct", "favor_ct", "cart_ct", "order_ct", "paid_order_ct", "comment_ct"]
 
 
-def product_stats(app_log: DataFrame, db_changes: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Per SKU and window: displays and clicks from logs; favourites, carts and
-    comments from insert changes; distinct orders, order amount and distinct
-    paid orders from order lines and payments.
+#: Change tables whose inserts count for a product, and as what.
+COUNTED_INSERTS = {"favor_info": "favor", "cart_info": "cart", "comment_info": "comment", "order_detail": "order"}
 
-    All item kinds are brought to one long shape ``(ms, sku_id, name, measure
-    flags, order ids, amount)`` and counted by one grouped aggregate.  Logs are
-    read once for displays and clicks, changes once for the four tables whose
-    rows count directly.  A SKU's name is the smallest its changes carry.
-    """
-    pages = valid_records(app_log).filter(F.col("has_page") & ~F.col("has_start"))
 
+def items_in_pages(pages: DataFrame) -> DataFrame:
+    """Displays and clicks of products: ``ms, sku_id, measure``."""
     def seen(item: Column, measure: str) -> Column:
         return F.struct(item.alias("item"), F.lit(measure).alias("measure"))
 
     is_click = (F.col("page_id") == F.lit("good_detail")) & (F.col("item_type") == F.lit("sku_id"))
     displayed = F.filter("displays", lambda d: d["item_type"] == F.lit("sku_id"))
-    from_logs = pages.select("ts", F.inline(F.concat(
+    return pages.select("ts", F.inline(F.concat(
         F.coalesce(F.transform(displayed, lambda d: seen(d["item"], "display")), F.array()),
         F.filter(F.array(seen(F.col("item"), "click")), lambda _: is_click),
     ))).select(
@@ -128,14 +122,32 @@ def product_stats(app_log: DataFrame, db_changes: DataFrame, size_ms: int = WIND
         F.when(F.col("item").rlike(J.INTEGER_TEXT), F.col("item").try_cast("bigint")).alias("sku_id"),
         "measure",
     )
-    tables = {"favor_info": "favor", "cart_info": "cart", "comment_info": "comment", "order_detail": "order"}
+
+
+def items_in_changes(changes: DataFrame) -> DataFrame:
+    """Favourites, carts, comments and order lines of products, each as first
+    inserted: ``source_table, row_id, seq, ms, sku_id, measure, name, order_id, amount``."""
     inserted = O.first_inserts(
-        valid_changes(db_changes), list(tables),
+        changes, list(COUNTED_INSERTS),
         created=O.d_time("create_time"), sku_id=O.d_int("sku_id"), name=O.d_text("sku_name"),
         order_id=O.d_int("order_id"), amount=O.d_money("split_total_amount"),
     )
-    measure = F.coalesce(*[F.when(F.col("source_table") == F.lit(t), F.lit(m)) for t, m in tables.items()])
-    from_changes = inserted.select(F.unix_millis("created").alias("ms"), "sku_id", measure.alias("measure"), "name", "order_id", "amount")
+    measure = F.coalesce(*[F.when(F.col("source_table") == F.lit(t), F.lit(m)) for t, m in COUNTED_INSERTS.items()])
+    return inserted.select("source_table", "row_id", "seq", F.unix_millis("created").alias("ms"), "sku_id",
+                           measure.alias("measure"), "name", "order_id", "amount")
+
+
+def product_stats(app_log: DataFrame, db_changes: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per SKU and window: displays and clicks from logs; favourites, carts and
+    comments from insert changes; distinct orders, order amount and distinct
+    paid orders from order lines and payments.
+
+    All items are brought to one long shape and counted by one grouped aggregate.
+    Logs are read once for displays and clicks, changes once for the four tables
+    whose rows count directly.  A SKU's name is the smallest its changes carry.
+    """
+    from_logs = items_in_pages(valid_records(app_log).filter(F.col("has_page") & ~F.col("has_start")))
+    from_changes = items_in_changes(valid_changes(db_changes)).drop("source_table", "row_id", "seq")
     paid = O.payment_wide(O.payments(db_changes), O.order_wide(db_changes)).select(
         F.unix_millis("payment_time").alias("ms"), "sku_id", F.lit("paid").alias("measure"), "order_id")
     items = (

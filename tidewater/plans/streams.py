@@ -22,7 +22,8 @@ from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
 from tidewater.streaming.changes import ChangeRouting
 from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
-from tidewater.streaming.logs import LogSplit
+from tidewater.streaming.logs import LogArchive, LogSplit
+from tidewater.streaming.products import ProductSummary
 from tidewater.streaming.runner import app_log_stream, db_changes_stream, finish, run_to_parquet, still_open, stream_home
 
 
@@ -72,6 +73,15 @@ def gmv_stream(spark: SparkSession, folder: str) -> DataFrame:
     return sales.current()
 
 
+def product_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The product summary with all its measures, from both streams."""
+    home = stream_home(spark, "product_stats", folder)
+    summary = ProductSummary(spark, f"{home}/summary")
+    _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint-lines", summary.add_lines)
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint-changes", summary.add_changes)
+    return summary.current()
+
+
 def payment_wide_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Payments with the lines of their orders, and a row for each order left unpaid."""
     home = stream_home(spark, "payment_wide", folder)
@@ -144,6 +154,14 @@ def app_log_split_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("basePath", f"{split.path}/out").parquet(f"{split.path}/out/kind=*/batch=*").drop("value", "batch")
 
 
+def log_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw line as archived in text files: ``value`` and its day of arrival ``dt``."""
+    home = stream_home(spark, "log_archive", folder)
+    archive = LogArchive(spark, f"{home}/archive")
+    _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint", archive.update)
+    return spark.read.schema("value string, dt date").text(archive.days)
+
+
 def change_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Change routing as a stream; returns the cells of all dimension tables."""
     home = stream_home(spark, "change_routing", folder)
