@@ -159,7 +159,7 @@ def log_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     home = stream_home(spark, "log_archive", folder)
     archive = LogArchive(spark, f"{home}/archive")
     _each_batch(app_log_stream(spark, folder), f"{home}/checkpoint", archive.update)
-    return spark.read.schema("value string, dt date").text(archive.days)
+    return spark.read.schema("value string, dt date").text(archive.days).select("value", "dt")
 
 
 def change_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
