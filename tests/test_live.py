@@ -16,6 +16,7 @@ from tidewater.operators import summaries as S
 from tidewater.operators import visitors as V
 from tidewater.operators.changes import valid_changes
 from tidewater.streaming.changes import ChangeRouting
+from tidewater.streaming.enriched import EnrichedFacts
 from tidewater.streaming.keyed import KeyedTable, newest, summed
 from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
 from tidewater.streaming.logs import LogArchive, SeenLines
@@ -154,6 +155,30 @@ def test_product_summary_equals_the_batch_job(spark, small_dir, scratch_dir):
     assert rows(summary.current()) == rows(S.product_stats(log, changes))
 
 
+def test_facts_wait_for_their_province(spark, scratch_dir):
+    start = dt.datetime(2026, 3, 2)
+
+    def line(seq, minutes, province):
+        data = {"id": 10 * seq, "province_id": province, "order_status": "1001"}
+        return seq, start + dt.timedelta(minutes=minutes), json.dumps({"table": "order_info", "type": "insert", "data": data})
+
+    rules = spark.createDataFrame([("order_info", "insert", "kafka", "F", None, None, None)], ", ".join(f"{c} string" for c in C.RULE_COLUMNS))
+    known = []
+    provinces = lambda: spark.createDataFrame([(i, f"p{i}") for i in known], "id long, name string")
+    new = lambda: EnrichedFacts(spark, scratch_dir, lambda: rules, provinces)
+    steps = [([1], [line(1, 0, 1), line(2, 0, 2), line(3, 0, 3), line(4, 0, None)], {1: "p1", 4: None}),
+             ([1, 2], [line(5, 30, 3), line(1, 0, 1)], {1: "p1", 4: None, 2: "p2"}),
+             ([1, 2], [line(6, 70, 1)], {1: "p1", 4: None, 2: "p2", 6: "p1", 3: None}),
+             ([1, 2, 3], [line(7, 80, 1)], {1: "p1", 4: None, 2: "p2", 6: "p1", 3: None, 5: "p3", 7: "p1"})]
+    for batch, (there, lines, left) in enumerate(steps):
+        known[:] = there
+        for facts in (new(), new()):  # repeated after a restart
+            facts.update(batch, spark.createDataFrame(lines, "seq long, arrival_ts timestamp, value string"))
+        got = facts.left.read().collect()
+        assert len(got) == len(left) and {r.seq: r.province_name for r in got} == left
+    assert facts.current().count() == 7
+
+
 def test_dimension_tables_equal_the_batch_job(spark, small_dir, scratch_dir):
     changes, rules = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("db_changes", "route_rules"))
     routing = ChangeRouting(spark, scratch_dir, lambda: rules)

@@ -21,6 +21,7 @@ from tidewater.streaming import metrics as SM
 from tidewater.streaming import orders as SO
 from tidewater.streaming import visitors as SV
 from tidewater.streaming.changes import ChangeRouting
+from tidewater.streaming.enriched import EnrichedFacts
 from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
 from tidewater.streaming.logs import LogArchive, LogSplit
 from tidewater.streaming.products import ProductSummary
@@ -82,6 +83,14 @@ def product_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return summary.current()
 
 
+def dim_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Order facts with their province's name; facts wait a while for provinces to come."""
+    home = stream_home(spark, "dim_enrich", folder)
+    facts = EnrichedFacts(spark, f"{home}/facts", lambda: _t(spark, folder, "route_rules"), lambda: _t(spark, folder, "provinces"))
+    _each_batch(db_changes_stream(spark, folder), f"{home}/checkpoint", facts.update)
+    return facts.current()
+
+
 def payment_wide_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Payments with the lines of their orders, and a row for each order left unpaid."""
     home = stream_home(spark, "payment_wide", folder)
