@@ -4,11 +4,13 @@ import os
 import random
 import re
 import time
+from unittest import mock
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewater.llm import personal_data as P
-from tidewater.llm.boosting import BoostedTrees
+from tidewater.llm.boosting import BoostedTrees, Examples
 from tidewater.llm.spans import Covered
 
 
@@ -80,6 +82,33 @@ def test_disguised_forms_are_found_however_common(spark, mid_dir):
     assert all(sum(f) >= 160 for f in found) and right / (right + sum(wrong)) > 0.9, ([*map(sum, found)], wrong)
 
 
+def test_every_document_teaches_or_checks(spark):
+    """One made-up text of many candidates, and many texts of one."""
+    texts = [" ".join(f"a{i}@mail.example.com or {i}.5.2026-03" for i in range(900)), *["call +1 555 010 9999"] * 25_000]
+    docs = spark.range(len(texts), numPartitions=4).withColumn("text", F.when(F.col("id") == 0, texts[0]).otherwise(texts[1]))
+    seen = []
+
+    class Trees(BoostedTrees):
+        def grow(self, total):
+            seen.append(total(Examples.counts))
+            return super().grow(total)
+
+    one = [sum(n) for n in zip(*[x[1:] for x in P.examples(texts[1])])]
+    first = [sum(n) for n in zip(*[x[1:] for x in P.examples(texts[0])])]
+    learn = docs.filter(F.pmod(F.xxhash64("id"), F.lit(4)) != 0)
+    with mock.patch.object(P, "BoostedTrees", Trees):
+        P.fit_ranker(docs, "id")
+    times, long = learn.filter("id > 0").count(), learn.filter("id = 0").count()
+    assert sum(first) > 900 * 5 and seen[0].tolist() == [times * a + long * b for a, b in zip(one, first)]
+
+
+def test_trees_are_the_same_however_examples_are_dealt():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 16, (3000, 5)), rng.integers(0, 2, 3000)
+    dealt = [Examples(x[part], 1 - y[part], y[part]) for part in np.array_split(rng.permutation(3000), 7)]
+    assert (BoostedTrees().fit(x, y).predict(x) == BoostedTrees().grow(lambda look: sum(map(look, dealt))).predict(x)).all()
+
+
 def test_time_grows_with_the_text_only():
     rng = random.Random(9)
     def seconds(n):

@@ -1,10 +1,29 @@
-"""Gradient-boosted trees for small integer features, fitted on a bounded sample."""
+"""Gradient-boosted trees for small integer features, fitted on examples that
+may lie on many machines."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 
 BINS = 16
+#: Slopes are added up as whole multiples of this, which makes sums exact: the
+#: order and grouping of examples do not matter.
+UNIT = 2.0**-20
+
+
+class Examples(NamedTuple):
+    """Feature vectors, and how often each was seen as negative and as positive."""
+
+    x: np.ndarray
+    negative: np.ndarray
+    positive: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        return np.array([self.negative.sum(), self.positive.sum()])
 
 
 class BoostedTrees:
@@ -20,37 +39,44 @@ class BoostedTrees:
         self.start = 0.0
         self.fitted: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def _split(self, x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[int, int]:
-        best, where = 1e-6, (0, BINS)
-        whole = slope.sum() ** 2 / (curve.sum() + self.smooth)
-        for feature in range(x.shape[1]):
-            g = np.cumsum(np.bincount(x[:, feature], slope, BINS))
-            h = np.cumsum(np.bincount(x[:, feature], curve, BINS))
-            gain = g**2 / (h + self.smooth) + (g[-1] - g) ** 2 / (h[-1] - h + self.smooth) - whole
-            at = int(np.argmax(gain[:-1]))
-            if gain[at] > best:
-                best, where = gain[at], (feature, at)
-        return where
+    def _sums(self, features: np.ndarray, bins: np.ndarray, level: int, examples: Examples) -> np.ndarray:
+        """Slopes and curves by node of ``level``, feature and bin, in units."""
+        x, p, count = examples.x, self.predict(examples.x), examples.negative + examples.positive
+        node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
+        for _ in range(level):
+            node = 2 * node + 1 + (x[rows, features[node]] > bins[node])
+        node -= 2**level - 1
+        parts = [np.rint(v / UNIT) for v in (examples.positive - count * p, count * p * (1 - p))]
+        return np.array([[np.bincount(node * BINS + x[:, f], part, 2**level * BINS) for f in range(x.shape[1])] for part in parts]).reshape(
+            2, x.shape[1], 2**level, BINS).swapaxes(1, 2)
+
+    def _split(self, g: np.ndarray, h: np.ndarray) -> tuple[int, int]:
+        """The best feature and bin, from slopes and curves summed up to each bin."""
+        whole = g[0, -1] ** 2 / (h[0, -1] + self.smooth)
+        gain = g**2 / (h + self.smooth) + (g[:, -1:] - g) ** 2 / (h[:, -1:] - h + self.smooth) - whole
+        feature, at = divmod(int(np.argmax(gain[:, :-1])), BINS - 1)
+        return (feature, at) if gain[feature, at] > 1e-6 else (0, BINS)
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        rate = (y.sum() + 1) / (len(y) + 2)
-        self.start = float(np.log(rate / (1 - rate)))
-        total = np.full(len(y), self.start)
+        examples = Examples(x, 1 - y, y)
+        return self.grow(lambda look: look(examples))
+
+    def grow(self, total: Callable[[Callable[[Examples], np.ndarray]], np.ndarray]) -> BoostedTrees:
+        """Fits the trees.  ``total`` applies a function to all examples, in any
+        number of parts, and adds up the results."""
+        negative, positive = total(Examples.counts)
+        self.start = float(np.log((positive + 1) / (negative + 1)))
         for _ in range(self.trees):
-            p = 1 / (1 + np.exp(-total))
-            slope, curve = y - p, p * (1 - p)
-            node = np.zeros(len(y), np.int64)
             features, bins = np.zeros(2**self.depth - 1, np.int64), np.full(2**self.depth - 1, BINS)
-            for at in range(len(features)):
-                rows = np.flatnonzero(node == at)
-                if len(rows):
-                    features[at], bins[at] = self._split(x[rows], slope[rows], curve[rows])
-                    node[rows] = 2 * at + 1 + (x[rows, features[at]] > bins[at])
-            leaf = node - len(features)
-            values = self.rate * np.bincount(leaf, slope, 2**self.depth) / (
-                np.bincount(leaf, curve, 2**self.depth) + self.smooth)
-            total += values[leaf]
-            self.fitted.append((features, bins, values))
+            for level in range(self.depth):
+                sums = np.cumsum(total(partial(self._sums, features, bins, level)) * UNIT, axis=-1)
+                leaves = []
+                for at, (g, h) in enumerate(zip(*sums), 2**level - 1):
+                    features[at], bins[at] = feature, least = self._split(g, h)
+                    left = np.array([g[feature, min(least, BINS - 1)], h[feature, min(least, BINS - 1)]])
+                    leaves += [left, np.array([g[0, -1], h[0, -1]]) - left]
+            slope, curve = np.array(leaves).T
+            self.fitted.append((features, bins, self.rate * slope / (curve + self.smooth)))
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:

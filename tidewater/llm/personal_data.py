@@ -13,13 +13,17 @@ calibrated on held-out documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
+from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidewater.llm.boosting import BINS, BoostedTrees
+from tidewater.llm.boosting import BINS, BoostedTrees, Examples
 from tidewater.llm.spans import SPANS, Covered, ordered, replaced
 from tidewater.llm.texts import with_text_result
 
@@ -39,12 +43,12 @@ AT = re.compile(r"@|\x20?[\[(]at[\])]\x20?|\x20at\x20(?=[A-Za-z0-9-]{1,63}\x20do
 NAME = re.compile(r"[A-Za-z0-9._%+-]+$")
 SITE = re.compile(r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)[A-Za-z0-9-]{1,63}){0,4}")
 
-#: Documents that the trees are fitted on at most, a fixed choice by hash.
-SAMPLE = 20_000
 #: Precision that the threshold must reach on held-out candidates.
 PRECISION = 0.95
-#: Examples taken from one document at most, evenly over its text.
-EXAMPLES = 200
+#: Steps in which the threshold is chosen.
+LEVELS = 10_000
+#: Feature vectors that are looked at together.
+BLOCK = 100_000
 #: Characters around a rewritten span that its features may depend on.
 CONTEXT = 40
 #: How the "@" and the dots of an address are spelled out.
@@ -135,8 +139,9 @@ def rewritten(kind: str, span: str) -> list[tuple[str, bool]]:
     return [(span.rpartition(".")[0], False)] if kind == "ip" else []
 
 
-def examples(text: str) -> list[list[int]]:
-    """Features of candidates, each followed by 1 if it is personal data, else 0.
+def examples(text: str) -> list[tuple[bytes, int, int]]:
+    """Features of all candidates, and how many that have them are no personal
+    data and how many are.
 
     Disguised forms are positive where a known span was rewritten into one.
     Those that the text has itself may be either, and teach nothing.
@@ -153,40 +158,62 @@ def examples(text: str) -> list[list[int]]:
             here = Covered([("", len(before), len(before) + len(form))])
             other = before + form + after
             found += [(other, c, true) for c in candidates(other) if here.meets(*c[1:])]
-    return [[*features(t, c), int(true)] for t, c, true in found[::-(-len(found) // EXAMPLES) or 1]]
+    counts = Counter((bytes(features(t, c)), true) for t, c, true in found)
+    return [(x, 0 if true else n, n if true else 0) for (x, true), n in counts.items()]
 
 
-def fit_ranker(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE,
-               precision: float = PRECISION) -> tuple[BoostedTrees | None, float]:
-    """The trees and their threshold, from at most ``sample`` documents.
+def blocks(rows: Iterable[Row]) -> Iterator[Examples]:
+    """Rows of ``x, negative, positive`` as arrays."""
+    rows = iter(rows)
+    while block := list(islice(rows, BLOCK)):
+        x, negative, positive = zip(*block)
+        yield Examples(np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1), np.array(negative), np.array(positive))
 
-    They learn from :func:`examples`.  A quarter of the documents is held out:
-    the threshold is the lowest score from which on at least ``precision`` of the
-    held-out examples are positive.  Without both classes there is no model, and
-    no candidate is added.
+
+def fit_ranker(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = PRECISION) -> tuple[BoostedTrees | None, float]:
+    """The trees and their threshold, from the :func:`examples` of all documents.
+
+    Three quarters of the documents teach the trees.  The others set the threshold:
+    the lowest score from which on at least ``precision`` of their examples are
+    positive.  Without both classes there is no model, and no candidate is added.
+
+    Equal examples are counted together and stay on the executors; each step of a
+    tree brings back sums of a fixed size.
     """
-    chosen = docs.select(key).distinct().orderBy(F.xxhash64(key), key).limit(sample)
-    texts = docs.select(key, text).join(F.broadcast(chosen), key, "left_semi")
-
-    made = with_text_result(texts, text, "_c", "examples array<array<int>>", lambda: lambda t: (examples(t),))
-    rows = made.select(F.pmod(F.xxhash64(key), F.lit(4)).alias("fold"), F.explode("_c.examples").alias("x")).collect()
-    if not rows:
-        return None, 1.0
-    rows.sort()
-    fold, x = np.array([r.fold for r in rows]), np.array([r.x for r in rows])
-    x, y = x[:, :-1], x[:, -1]
-    learn = fold != 0
-    if len(set(y[learn])) < 2 or learn.all():
-        return None, 1.0
-    model = BoostedTrees().fit(x[learn], y[learn])
-    return model, calibrated(model.predict(x[~learn]), y[~learn], precision)
-
-
-def calibrated(p: np.ndarray, y: np.ndarray, precision: float) -> float:
+    made = with_text_result(docs.select(key, text), text, "_c", "examples array<struct<x binary, negative long, positive long>>", lambda: lambda t: (examples(t),))
+    held = F.pmod(F.xxhash64(key), F.lit(4)) == 0
+    counts = made.select(held.alias("held"), F.inline("_c.examples")).groupBy("held", "x").agg(
+        F.sum("negative").alias("negative"), F.sum("positive").alias("positive")).persist()
+    tasks = counts.count() // BLOCK + 1  # each tree takes several passes: no more tasks than there are blocks
+    parts = [counts.filter(rows).select("x", "negative", "positive").coalesce(tasks).rdd.mapPartitions(blocks).persist() for rows in ("NOT held", "held")]
+    learn, check = (lambda look, part=part: part.map(look).fold(0, add) for part in parts)
+    try:
+        if not np.all(learn(Examples.counts)) or not np.any(check(Examples.counts)):
+            return None, 1.0
+        model = BoostedTrees().grow(learn)
+        right, number = check(partial(by_score, model))
+        return model, calibrated(np.arange(LEVELS + 1) / LEVELS, right, precision, number)
+    finally:
+        for rows in (counts, *parts):
+            rows.unpersist()
+
+
+def by_score(model: BoostedTrees, examples: Examples) -> np.ndarray:
+    """How many examples are positive, and how many there are, at each level of the score."""
+    level = (model.predict(examples.x) * LEVELS).astype(np.int64)
+    return np.array([np.bincount(level, n, LEVELS + 1) for n in (examples.positive, examples.negative + examples.positive)])
+
+
+def calibrated(p: np.ndarray, y: np.ndarray, precision: float, number: np.ndarray | None = None) -> float:
     """The lowest score from which on the share of positives reaches ``precision``;
-    above 1, which no score reaches, when there is none."""
+    above 1, which no score reaches, when there is none.
+
+    With ``number``, so many examples have each score, and ``y`` of them are positive.
+    """
+    number = np.ones(len(p)) if number is None else number
+    p, y, number = p[number > 0], y[number > 0], number[number > 0]
     order = np.argsort(-p, kind="stable")
-    p, right = p[order], np.cumsum(y[order]) / np.arange(1, len(y) + 1)
+    p, right = p[order], np.cumsum(y[order]) / np.cumsum(number[order])
     ends = np.append(p[1:] != p[:-1], True)  # equal scores stand or fall together
     good = np.flatnonzero(ends & (right >= precision))
     return float(p[good[-1]]) if len(good) else 2.0
@@ -208,15 +235,14 @@ def scanner(model: BoostedTrees | None, least: float) -> Callable[[str], list[tu
     return scan
 
 
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "personal",
-                       sample: int = SAMPLE) -> DataFrame:
+def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "personal") -> DataFrame:
     """Add ``into``: the personal-data spans of each whole text, by start.
 
     A null or empty text has none.  Known forms of different kinds may overlap;
     ``address`` and ``number`` spans, which the trees select, overlap no known
     form.
     """
-    model, least = fit_ranker(docs, key, text, sample)
+    model, least = fit_ranker(docs, key, text)
 
     def prepare():
         scan = scanner(model, least)
