@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
+from tidewater.functions import json as J
 from tidewater.plans import queries as q
 from tidewater.plans.warehouse import build_warehouse, built_tables
 
@@ -31,3 +34,9 @@ def test_tables_hold_the_rows_of_their_jobs(spark, odd_dir, scratch_dir):
     pages = spark.read.parquet(tables["dwd", "page"].path)
     assert pages.filter("get_json_object(value, '$.common.mid') = mid and get_json_object(value, '$.displays') is null").count() == pages.count()
     assert all(t == "string" for n, r in tables.items() if n[0] == "dim" for _, t in spark.read.parquet(r.path).dtypes)
+
+
+def test_lines_are_parsed_once(spark, odd_dir, scratch_dir):
+    with mock.patch.object(J, "with_parsed", wraps=J.with_parsed) as parsed:
+        build_warehouse(spark, odd_dir, scratch_dir)
+    assert sorted(call.args[1] for call in parsed.call_args_list) == ["_text", "body", "value"]  # log lines, polls, changes

@@ -117,6 +117,11 @@ def text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def text_at(v: Column, path: str) -> Column:
+    """:func:`text` of the field at a JSON path, read in one step."""
+    return F.try_variant_get(v, path, "string")
+
+
 def string(v: Column) -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))

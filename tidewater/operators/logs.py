@@ -52,8 +52,11 @@ def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = Tru
     ``more`` names further columns, read from the parsed line ``_v``.
 
     The line is parsed once; section fields and their JSON types are projected
-    once each and every typed value is read from those columns.
+    once each and every typed value is read from those columns.  Lines that this
+    function has parsed before, with all that is asked for, pass as they are.
     """
+    if "reason" in app_log.columns:
+        return app_log if keep_value else app_log.drop("value")
     base = ["seq", "arrival_ts"] + (["value"] if keep_value else [])
     parsed = J.with_parsed(app_log.select(*base, F.col("value").alias("_text")), "_text")
     f = J.with_fields(parsed, "_v", LOG_FIELDS)
@@ -75,19 +78,19 @@ def log_records(app_log: DataFrame, keep_value: bool = False, dedupe: bool = Tru
         reason.alias("reason"),
         mid_s.alias("mid"),
         ts.alias("ts"),
-        J.text(J.field(v, "$.common.is_new")).alias("is_new"),
-        J.text(J.field(v, "$.common.ch")).alias("ch"),
-        J.text(J.field(v, "$.common.vc")).alias("vc"),
-        J.text(J.field(v, "$.common.ar")).alias("ar"),
+        J.text_at(v, "$.common.is_new").alias("is_new"),
+        J.text_at(v, "$.common.ch").alias("ch"),
+        J.text_at(v, "$.common.vc").alias("vc"),
+        J.text_at(v, "$.common.ar").alias("ar"),
         has_start.alias("has_start"),
         has_page.alias("has_page"),
         J.k_object(c("_err__k")).alias("has_err"),
-        J.text(J.field(v, "$.page.page_id")).alias("page_id"),
-        J.text(J.field(v, "$.page.last_page_id")).alias("last_page_id"),
+        J.text_at(v, "$.page.page_id").alias("page_id"),
+        J.text_at(v, "$.page.last_page_id").alias("last_page_id"),
         J.k_integer(c("_during"), c("_during__k")).alias("during_time"),
-        J.text(J.field(v, "$.page.item_type")).alias("item_type"),
-        J.text(J.field(v, "$.page.item")).alias("item"),
-        J.text(J.field(v, "$.start.entry")).alias("entry"),
+        J.text_at(v, "$.page.item_type").alias("item_type"),
+        J.text_at(v, "$.page.item").alias("item"),
+        J.text_at(v, "$.start.entry").alias("entry"),
         J.k_integer(c("_loading"), c("_loading__k")).alias("loading_time"),
         J.k_integer(c("_code"), c("_code__k")).alias("error_code"),
         # Null unless displays is an array of objects.

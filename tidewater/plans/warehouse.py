@@ -49,6 +49,8 @@ def build_warehouse(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """
     logs, changes, polls, rules, provinces = (
         read_table(spark, folder, t) for t in ("app_log", "db_changes", "http_polls", "route_rules", "provinces"))
+    # Every layer reads the lines as parsed once.
+    lines, changes = stored(L.log_records(logs, keep_value=True), "log-records"), stored(C.change_records(changes), "change-records")
     build = f"build={time.time_ns()}"
     root = f"{target}/tables/{build}"
     counts: list[DataFrame] = []
@@ -69,7 +71,7 @@ def build_warehouse(spark: SparkSession, folder: str, target: str) -> DataFrame:
     save("ods", "http_feed_ingest", polled.records)
 
     # All kinds of records leave one pass over the lines, a folder for each.
-    records = L.repair_is_new(L.valid_records(logs, keep_value=True))
+    records = L.repair_is_new(L.valid_records(lines, keep_value=True))
     split = L.split_rows(records, extra=["value", "dt", "last_page_id"]).withColumn("value", L.output_record(F.col("kind"), F.col("value")))
     split.write.partitionBy("kind").parquet(f"{root}/dwd")
     split = spark.read.schema(split.schema).parquet(f"{root}/dwd")
@@ -96,13 +98,13 @@ def build_warehouse(spark: SparkSession, folder: str, target: str) -> DataFrame:
     save("dwm", "payment_wide", O.payment_wide(O.payments(changes), wide))
 
     summaries = {
-        "visitor_stats": S.visitor_stats(logs), "product_stats": S.product_stats(logs, changes),
-        "province_stats": S.province_stats(wide, provinces), "keyword_stats": S.keyword_stats(logs),
+        "visitor_stats": S.visitor_stats(lines), "product_stats": S.product_stats(lines, changes),
+        "province_stats": S.province_stats(wide, provinces), "keyword_stats": S.keyword_stats(lines),
     }
     for name, summary in summaries.items():
         save("dws", name, summary.withColumn("dt", J.utc_date(F.unix_millis("stt"))), "dt")
 
-    save("rejects", "log_rejects", L.log_rejects(logs))
+    save("rejects", "log_rejects", L.log_rejects(lines))
     save("rejects", "change_rejects", C.change_rejects(changes))
     save("rejects", "unrouted_changes", C.unrouted_changes(changes, rules))
     save("rejects", "http_feed_rejects", polled.rejects)
