@@ -110,19 +110,19 @@ def with_line_events(lines: DataFrame) -> DataFrame:
 
     text = J.text
     common_events = F.array(
-        _event("channel_count", text(J.field(c("_common"), "$.ch"))),
-        _event("brand_count", text(J.field(c("_common"), "$.ba"))),
-        _event("area_count", text(J.field(c("_common"), "$.ar"))),
-        _event("new_user_count", text(J.field(c("_common"), "$.is_new"))),
+        _event("channel_count", J.text_at(c("_common"), "$.ch")),
+        _event("brand_count", J.text_at(c("_common"), "$.ba")),
+        _event("area_count", J.text_at(c("_common"), "$.ar")),
+        _event("new_user_count", J.text_at(c("_common"), "$.is_new")),
     )
-    page_id = text(J.field(c("_page"), "$.page_id"))
+    page_id = J.text_at(c("_page"), "$.page_id")
     page_events = F.array(
         _event("page_pv", page_id),
         _event("page_duration", page_id, c("_during_i")),
     )
     action_events = F.transform(c("_action_items"), lambda a: _event("action_count", text(a["action_id"])))
     display_events = F.transform(c("_display_items"), lambda d: _event("display_count", text(d["display_type"])))
-    entry = text(J.field(c("_start"), "$.entry"))
+    entry = J.text_at(c("_start"), "$.entry")
     start_events = F.array(
         _event("start_count", entry),
         _event("start_loading_time", entry, c("_loading_i")),
@@ -157,14 +157,15 @@ def metric_events(app_log: DataFrame, with_time: bool = False) -> DataFrame:
     metric_key, value`` (``ord`` numbers a line's events from 0), plus
     ``event_ms`` with ``with_time``: the line's ``ts``, or its arrival time
     when ``ts`` is unreadable."""
-    lines = app_log.select("seq", "arrival_ts", "value")
+    # Copies go first: the events of a line take several times its room.
+    lines = app_log.select("seq", "arrival_ts", "value").dropDuplicates(["seq"])
     ev = with_line_events(lines)
     cols = [F.col("seq"), F.col("events")]
     if with_time:
         cols.append(F.coalesce(F.col("line_ms"), F.unix_millis("arrival_ts")).alias("event_ms"))
-    per_line = ev.select(*cols).dropDuplicates(["seq"])
     keep = ["seq"] + (["event_ms"] if with_time else [])
-    exploded = per_line.select(*keep, F.posexplode("events").alias("ord", "e"))
+    # From a plain posexplode the optimizer would derive a filter, and build the events again for it.
+    exploded = ev.select(*cols).select(*keep, F.posexplode_outer("events").alias("ord", "e")).filter("ord IS NOT NULL")
     return exploded.select(
         "seq",
         F.col("ord").cast("int").alias("ord"),
