@@ -18,7 +18,7 @@ from tidewater.operators.changes import valid_changes
 from tidewater.streaming.changes import ChangeRouting
 from tidewater.streaming.enriched import EnrichedFacts
 from tidewater.streaming.keyed import KeyedTable, newest, summed
-from tidewater.streaming.live import Board, Bounces, PaidOrders, Sales, VisitorSummary
+from tidewater.streaming.live import Board, Bounces, PageViews, PaidOrders, Sales, VisitorSummary
 from tidewater.streaming.logs import LogArchive, SeenLines
 from tidewater.streaming.products import ProductSummary
 
@@ -80,6 +80,13 @@ def test_bounces_of_late_lines_and_copies(spark, small_dir, scratch_dir):
     assert rows(bounces.current()) == rows(V.bounces(L.page_rows(log)))
 
 
+def test_page_views_hold_only_what_they_need(spark, small_dir, scratch_dir):
+    lines = spark.read.parquet(f"{small_dir}/app_log.parquet")
+    views = PageViews(spark, scratch_dir).take(0, lines)
+    assert not {"displays", "item", "entry", "arrival_ts"} & {c for rows in views.held for c in rows.columns}
+    views.release()
+
+
 def test_seen_lines_are_kept_as_intervals(spark, scratch_dir):
     rng, seen, known = random.Random(8), SeenLines(spark, f"{scratch_dir}/s"), set()
     numbers = lambda found: {r.seq for r in found.collect()}
