@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions import json as J
 from tidewater.operators import changes as C
 from tidewater.operators import logs as L
 from tidewater.operators import orders as O
@@ -87,6 +89,13 @@ def test_page_views_hold_only_what_they_need(spark, small_dir, scratch_dir):
     views.release()
 
 
+def test_a_batch_of_changes_is_parsed_once(spark, small_dir, scratch_dir):
+    lines = spark.read.parquet(f"{small_dir}/db_changes.parquet")
+    with mock.patch.object(J, "with_parsed", wraps=J.with_parsed) as parsed:
+        ProductSummary(spark, scratch_dir).add_changes(0, lines)
+    assert parsed.call_count == 1
+
+
 def test_seen_lines_are_kept_as_intervals(spark, scratch_dir):
     rng, seen, known = random.Random(8), SeenLines(spark, f"{scratch_dir}/s"), set()
     numbers = lambda found: {r.seq for r in found.collect()}
